@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.functions.metrics import majority_rate, roc_auc
-from churnflow.operators.features import assemble_features
 from churnflow.operators.splits import in_test_set
 from churnflow.plans.storage import materialize
 from churnflow.sources.schema import CHURN, FEATURE_COLUMNS, KEY, LABEL
@@ -45,6 +44,34 @@ GROUP BY user_id
 """
 
 
+# The forest accepts only finite inputs, while an infinite usage reading gives
+# an infinite mean. The model therefore reads copies of the three features
+# clipped to +-1e300; the features themselves are reported unchanged.
+MODEL_INPUTS = ("model_call_duration", "model_data_usage", "model_complaints")
+MODEL_INPUTS_SQL = """
+SELECT *,
+       LEAST(GREATEST(CAST(total_call_duration AS DOUBLE), -1.0E300D), 1.0E300D) AS model_call_duration,
+       LEAST(GREATEST(CAST(avg_data_usage AS DOUBLE), -1.0E300D), 1.0E300D) AS model_data_usage,
+       CAST(total_complaints AS DOUBLE) AS model_complaints
+FROM __THIS__
+"""
+
+
+def model_inputs_stage() -> SQLTransformer:
+    """Finite copies of the three features, the forest's inputs."""
+    return SQLTransformer(statement=MODEL_INPUTS_SQL)
+
+
+def vector_stage() -> VectorAssembler:
+    """The forest's input vector, in the order call total, mean usage, complaints."""
+    return VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
+
+
+def model_vectors(features: DataFrame) -> DataFrame:
+    """User features plus the forest's input vector."""
+    return vector_stage().transform(model_inputs_stage().transform(features))
+
+
 def with_binary_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Mark the label as nominal with two values, so the forest is always a two-class model."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": label}}
@@ -85,7 +112,7 @@ def forest_predictions(features: DataFrame, seed: int = SEED, test_percent: int
 
     Rows (user_id, label, votes_0, votes_1, churn_probability, prediction).
     """
-    vectors = materialize(assemble_features(features))
+    vectors = materialize(model_vectors(features))
     test = in_test_set(KEY, seed, test_percent)
     model = fit_forest(vectors.filter(~test), seed=seed)
     scored = prediction_columns(model.transform(vectors.filter(test)))
@@ -148,13 +175,12 @@ def fit_artifact(train_log: DataFrame | None = None, features: DataFrame | None
     stages always roll up all rows given at scoring time.
     """
     sql = rollup_stage()
-    assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
     if features is None and train_log is None:
         raise ValueError("give the training log rows or a feature table")
     table = features if features is not None else sql.transform(with_label_column(train_log))
-    vectors = materialize(assembler.transform(table))
+    vectors = materialize(model_vectors(table))
     model = fit_forest(vectors, **params)
-    return PipelineModel(stages=[sql, assembler, model])
+    return PipelineModel(stages=[sql, model_inputs_stage(), vector_stage(), model])
 
 
 def with_label_column(log_rows: DataFrame) -> DataFrame:
@@ -181,7 +207,6 @@ def score_log(model: PipelineModel, log_rows: DataFrame) -> DataFrame:
 
 
 def score_features(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Score already rolled-up users with the artifact's assembler and forest stages."""
-    assembler, forest_model = model.stages[1], model.stages[2]
-    scored = prediction_columns(forest_model.transform(assembler.transform(features)))
+    """Score already rolled-up users with the artifact's stages after the roll-up."""
+    scored = prediction_columns(PipelineModel(stages=model.stages[1:]).transform(features))
     return scored.select(KEY, *FEATURE_COLUMNS, "churn_probability", "prediction")
