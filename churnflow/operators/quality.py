@@ -60,12 +60,20 @@ def unpivot_counts(counts: DataFrame, labels: list[tuple[str, str]]) -> DataFram
     return counts.select(F.inline(entries))
 
 
-def validation_aggregates(log: DataFrame, schema: StructType = EVENT_LOG_SCHEMA) -> tuple[list[Column], list[tuple[str, str]]]:
+def validation_aggregates(
+    log: DataFrame, schema: StructType = EVENT_LOG_SCHEMA, streaming: bool = False
+) -> tuple[list[Column], list[tuple[str, str]]]:
     """The aggregate expressions of ``validate_log`` and the labels of their results.
 
     Shared with the streaming validation job, which keeps the same counts as
-    running state.
+    running state; there, constant checks are wrapped in an aggregate.
     """
     checks = _checks(log, schema)
-    aggs = [(v if isinstance(v, Column) else F.lit(v)).cast("bigint").alias(f"c{i}") for i, (_, _, v) in enumerate(checks)]
+
+    def as_agg(v):
+        if isinstance(v, Column):
+            return v
+        return F.max(F.lit(v)) if streaming else F.lit(v)
+
+    aggs = [as_agg(v).cast("bigint").alias(f"c{i}") for i, (_, _, v) in enumerate(checks)]
     return aggs, [(check, column) for check, column, _ in checks]

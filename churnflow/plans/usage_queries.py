@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnflow.functions import metrics
 from churnflow.operators import cleaning, features, quality, ranking, splits
+from churnflow.plans import incremental
 from churnflow.plans import model as churn_model
 from churnflow.plans.storage import materialize, work_dir
 from churnflow.sources import csv_sink, schema, tables
@@ -232,6 +233,12 @@ def next_30_day_churn_scores(
     return score_and_write(spark, f"{base}/model", tables.scoring_events(spark, tables_dir), output_path or f"{base}/scores")
 
 
+def incremental_feature_merge_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the usage log's deliveries day by day into a stored feature table and return it."""
+    root = store_root or work_dir(spark, "feature-store")
+    return incremental.merge_deliveries(spark, tables.usage_events(spark, tables_dir), root)
+
+
 def high_value_at_risk(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The top-k high-value subscribers by next-30-days churn probability."""
     scores = next_30_day_churn_scores(spark, tables_dir)
