@@ -96,3 +96,30 @@ def exact_quantile(df: DataFrame, col: str, q: float, relative_error: float = 1e
     if frac == 0 or vlo == vhi:
         return vlo
     return vlo + frac * (vhi - vlo)
+
+
+def kth_smallest_pair(df: DataFrame, value_col: str, tie_col: str, k: int, relative_error: float = 1e-4) -> tuple | None:
+    """The ``k``-th smallest (1-based) pair (value, tie) in (value, tie) order, or None when k is out of range.
+
+    Used to pick exactly k rows by a random draw: rows whose pair is at or
+    below the result. A sketch brackets the rank; only the bracket is ordered.
+    """
+    pairs = df.select(F.col(value_col).cast("double").alias("v"), F.col(tie_col).alias("t")).filter(F.col("v").isNotNull())
+    n = pairs.count()
+    if k < 1 or k > n:
+        return None
+    eps = relative_error
+    qa, qb = max(0.0, (k - 1) / n - 3 * eps), min(1.0, k / n + 3 * eps)
+    row = pairs.agg(F.percentile_approx("v", [qa, qb], int(math.ceil(1 / eps))).alias("b")).first()
+    a, b = row["b"][0], row["b"][1]
+    stats = pairs.agg(
+        F.count_if(F.col("v") < a).alias("below"),
+        F.count_if((F.col("v") >= a) & (F.col("v") <= b)).alias("inside"),
+    ).first()
+    below, inside = stats["below"], stats["inside"]
+    if not (below < k <= below + inside):
+        a, b, below = -math.inf, math.inf, 0
+    band = pairs.filter((F.col("v") >= a) & (F.col("v") <= b))
+    ranked = band.select("v", "t", F.row_number().over(Window.orderBy("v", "t")).alias("r"))
+    hit = ranked.filter(F.col("r") == k - below).first()
+    return (hit["v"], hit["t"])

@@ -80,3 +80,13 @@ def log_validation_job(spark: SparkSession, landing_root: str) -> DataFrame:
     )
     typed = landed_csv.read_landed_csv(spark, landing_root)
     return file_checks.unionByName(quality.validate_log(typed))
+
+
+def mock_log_generation_job(spark: SparkSession, output_path: str, rows: int = 50_000, seed: int = 42) -> DataFrame:
+    """Generate a synthetic log with 5% missing measures, write it as CSV with a header, read it back."""
+    from churnflow.operators.synthetic import synthetic_log
+    from churnflow.sources.csv_sink import read_log_csv, write_log_csv
+    from churnflow.sources.schema import nullable_event_log_schema
+
+    write_log_csv(synthetic_log(spark, rows=rows, seed=seed), output_path)
+    return read_log_csv(spark, output_path, nullable_event_log_schema())
