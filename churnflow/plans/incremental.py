@@ -29,15 +29,20 @@ from churnflow.sources.schema import CALLS, CHURN, COMPLAINT, KEY, RECEIVED, USA
 STATE_SCHEMA = "user_id string, rows bigint, sum_calls double, sum_usage double, sum_complaints bigint, max_label int"
 
 
-def delivery_state(clean: DataFrame) -> DataFrame:
-    """Additive per-subscriber state of cleaned rows."""
-    return clean.groupBy(KEY).agg(
+def delivery_state_aggregates() -> list:
+    """Aggregates of the additive state."""
+    return [
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.sum(F.col(CALLS).cast("double")).alias("sum_calls"),
         F.sum(F.col(USAGE).cast("double")).alias("sum_usage"),
         F.sum(F.col(COMPLAINT).cast("bigint")).alias("sum_complaints"),
         F.max(CHURN).alias("max_label"),
-    )
+    ]
+
+
+def delivery_state(clean: DataFrame) -> DataFrame:
+    """Additive per-subscriber state of cleaned rows."""
+    return clean.groupBy(KEY).agg(*delivery_state_aggregates())
 
 
 def merge_state(stored: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -112,22 +117,27 @@ class FeatureStore:
         if not fs.rename(temp, final):
             raise RuntimeError(f"could not commit delivery {day}")
 
-    def state(self) -> DataFrame:
+    def state(self, commits: dict[str, int] | None = None) -> DataFrame:
         """The latest committed state (empty before the first merge)."""
-        commits = self.commits()
+        commits = self.commits() if commits is None else commits
         if not commits:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/state/v={max(commits.values())}")
+        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.root}/state/v={max(commits.values())}")
 
     def merge(self, day: str, delivery_rows: DataFrame) -> bool:
-        """Merge one delivery unless it is already recorded; True when it was merged."""
-        commits = self.commits()
+        """Merge one delivery of raw rows unless it is already recorded; True when it was merged."""
+        return self.merge_state_of(day, delivery_state(cleaning.clean_log(delivery_rows)))
+
+    def merge_state_of(self, day: str, delivery: DataFrame, commits: dict[str, int] | None = None) -> bool:
+        """Merge a delivery already rolled up by ``delivery_state``; skipped when recorded."""
+        commits = self.commits() if commits is None else commits
         if day in commits:
             return False
         version = max(commits.values(), default=0) + 1
-        merged = merge_state(self.state(), delivery_state(cleaning.clean_log(delivery_rows)))
+        merged = merge_state(self.state(commits), delivery)
         merged.write.mode("overwrite").parquet(f"{self.root}/state/v={version}")
         self._record(day, version)
+        commits[day] = version
         return True
 
     def features(self) -> DataFrame:
@@ -150,8 +160,28 @@ def delivery_rows(log_rows: DataFrame, day: dt.date) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, log_rows: DataFrame, store_root: str) -> DataFrame:
-    """Merge every delivery of ``log_rows`` not yet in the store, one day at a time, in order."""
+    """Merge every delivery of ``log_rows`` not yet in the store, one day at a time, in order.
+
+    The pending deliveries are rolled up in one pass over the log (one row per
+    day and subscriber, written under the store), so each merge reads only
+    its day's roll-up and the stored state.
+    """
     store = FeatureStore(spark, store_root)
-    for day in deliveries(log_rows):
-        store.merge(day.isoformat(), delivery_rows(log_rows, day))
+    commits = store.commits()
+    pending = [d for d in deliveries(log_rows) if d.isoformat() not in commits]
+    if not pending:
+        return store.features()
+    staged = f"{store.root}/_staged/{pending[0].isoformat()}_{pending[-1].isoformat()}"
+    first = dt.datetime(pending[0].year, pending[0].month, pending[0].day, tzinfo=dt.timezone.utc)
+    clean = cleaning.clean_log(log_rows.filter(F.col(RECEIVED) >= F.lit(first)))
+    by_day = clean.withColumn("delivery_day", utc_date(F.col(RECEIVED)).cast("string"))
+    rolled = (
+        by_day.groupBy("delivery_day", KEY)
+        .agg(*delivery_state_aggregates())
+        .filter(F.col("delivery_day").isin([d.isoformat() for d in pending]))
+    )
+    rolled.write.mode("overwrite").partitionBy("delivery_day").parquet(staged)
+    for day in pending:
+        part = spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/delivery_day={day.isoformat()}")
+        store.merge_state_of(day.isoformat(), part, commits)
     return store.features()
