@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from churnflow.functions.ordered import add_sums_below
+from churnflow.plans.storage import materialize
 
 AUC_SCHEMA = StructType(
     [
@@ -36,7 +37,8 @@ def score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row: exact tie-aware AUC, positives P and negatives N; AUC is null when P or N is 0."""
-    counts = add_sums_below(score_counts(scored, score, label), "score", ["neg"])
+    distinct_scores = materialize(score_counts(scored, score, label), "score-counts")
+    counts = add_sums_below(distinct_scores, "score", ["neg"])
     wins = F.sum(F.col("pos").cast("double") * (F.col("neg_below").cast("double") + 0.5 * F.col("neg")))
     agg = counts.agg(
         wins.alias("wins"),

@@ -13,6 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """The input written once under the checkpoint directory, since several passes read it."""
+    from churnflow.plans.storage import materialize
+
+    return materialize(df, "ordered")
+
+
 def _range_bounds(df: DataFrame, order_col: str, ranges: int) -> list[float]:
     """Up to ``ranges - 1`` increasing cut points of ``order_col`` from a quantile sketch."""
     if ranges <= 1:
@@ -62,7 +69,7 @@ def exact_quantile(df: DataFrame, col: str, q: float, relative_error: float = 1e
     brackets the two ranks; only values inside the bracket are grouped and
     ordered, so no task holds the whole column. Nulls are ignored.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    values = _checkpointed(df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()))
     n = values.count()
     if n == 0:
         return None
@@ -104,7 +111,9 @@ def kth_smallest_pair(df: DataFrame, value_col: str, tie_col: str, k: int, relat
     Used to pick exactly k rows by a random draw: rows whose pair is at or
     below the result. A sketch brackets the rank; only the bracket is ordered.
     """
-    pairs = df.select(F.col(value_col).cast("double").alias("v"), F.col(tie_col).alias("t")).filter(F.col("v").isNotNull())
+    pairs = _checkpointed(
+        df.select(F.col(value_col).cast("double").alias("v"), F.col(tie_col).alias("t")).filter(F.col("v").isNotNull())
+    )
     n = pairs.count()
     if k < 1 or k > n:
         return None

@@ -27,12 +27,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/churnflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint directory and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint directory and continue from the written copy.
 
     Used before steps that read the same input several times (model fitting,
-    metrics), so an upstream scan and shuffle run once and a lost executor
-    does not force them to run again.
+    metrics, exact quantiles), so an upstream scan and shuffle run once, a
+    lost executor does not force them to run again, and later passes read a
+    compact columnar copy. One job computes and writes the data.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
