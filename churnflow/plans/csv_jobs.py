@@ -90,3 +90,22 @@ def mock_log_generation_job(spark: SparkSession, output_path: str, rows: int = 5
 
     write_log_csv(synthetic_log(spark, rows=rows, seed=seed), output_path)
     return read_log_csv(spark, output_path, nullable_event_log_schema())
+
+
+def checked_scan_job(spark: SparkSession, landing_root: str, report_path: str) -> DataFrame:
+    """Typed rows (plus ``file``) of the files whose header names the six columns in order.
+
+    Files with another header are not read: their lines give no rows. They are
+    written with their header to ``report_path`` (Parquet) and counted in the
+    log, so an operator can fix or re-map them.
+    """
+    files = landed_csv.read_landed_files(spark, landing_root)
+    rejected = landed_csv.rejected_files(files)
+    rejected.write.mode("overwrite").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    count = report.count()
+    if count:
+        log.warning("Rejected %d landed files with unexpected headers; see %s", count, report_path)
+        for row in report.limit(20).collect():
+            log.warning("  %s: %r", row["file"], row["header"])
+    return landed_csv.checked_scan(files)

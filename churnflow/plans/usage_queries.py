@@ -245,7 +245,7 @@ def high_value_at_risk(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
     return ranking.high_value_at_risk(scores, k)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables registered as views
+# Equivalent SQL (DuckDB dialect) over the stored tables registered as views
 # under their own names. Tests compare the queries above with these.
 
 CLEAN_LOG_SQL = """

@@ -1,4 +1,4 @@
-"""Queries over the stored usage log against their reference SQL in DuckDB."""
+"""Queries over the stored usage log against their equivalent SQL in DuckDB."""
 
 import pytest
 
@@ -25,12 +25,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_equivalent_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck_rows(sf001, sql))
 
 
 @pytest.mark.parametrize("query,sql", CASES[:6], ids=[q.__name__ for q, _ in CASES[:6]])
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, query, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, data_dir, query, sql):
     odd = f"{data_dir}/odd"
     assert_same(query(spark, odd), duck_rows(odd, sql))
 
