@@ -3,8 +3,8 @@
 The store keeps, per subscriber, the additive state behind the features:
 row count, sums of call minutes, usage and complaints, and the largest known
 churn label. A delivery (the rows received on one UTC day) is rolled up on
-its own and merged into the state with a full outer join on the key, which
-touches each subscriber once however many rows the delivery has.
+its own and merged into the state by one aggregation over the union of the
+two, which touches each subscriber once however many rows the delivery has.
 
 Each merge writes a new version of the state and then records the delivery
 in a commit folder (``_deliveries/<day>``, naming the version). A delivery
@@ -46,20 +46,20 @@ def delivery_state(clean: DataFrame) -> DataFrame:
 
 
 def merge_state(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Upsert: new subscribers are inserted, known ones get the delivery's totals added."""
-    a, b = stored.alias("a"), delivery.alias("b")
-    joined = a.join(b, F.col("a.user_id") == F.col("b.user_id"), "full_outer")
-
-    def add(c: str):
-        return F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))
-
-    return joined.select(
-        F.coalesce(F.col("a.user_id"), F.col("b.user_id")).alias(KEY),
-        add("rows").cast("bigint").alias("rows"),
-        add("sum_calls").cast("double").alias("sum_calls"),
-        add("sum_usage").cast("double").alias("sum_usage"),
-        add("sum_complaints").cast("bigint").alias("sum_complaints"),
-        F.greatest(F.col("a.max_label"), F.col("b.max_label")).alias("max_label"),
+    """Upsert: new subscribers are inserted, known ones get the delivery's totals added.
+
+    Both sides hold one row per subscriber and the state is additive, so the
+    merge is a union followed by one aggregation on the key: a single
+    shuffle, with no join.
+    """
+    columns = ["user_id", "rows", "sum_calls", "sum_usage", "sum_complaints", "max_label"]
+    both = stored.select(*columns).unionByName(delivery.select(*columns))
+    return both.groupBy(KEY).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("sum_calls").cast("double").alias("sum_calls"),
+        F.sum("sum_usage").cast("double").alias("sum_usage"),
+        F.sum("sum_complaints").cast("bigint").alias("sum_complaints"),
+        F.max("max_label").cast("int").alias("max_label"),
     )
 
 
