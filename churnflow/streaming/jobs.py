@@ -77,12 +77,59 @@ def _batch_writer(output_dir: str, transform=None):
     return write
 
 
+def _newest(rows: DataFrame, key: str) -> DataFrame:
+    value_cols = [c for c in rows.columns if c not in (key, "batch_id")]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct("batch_id", *value_cols), "batch_id").alias("v"))
+    return newest.select(key, F.col("v.batch_id").alias("batch_id"), *[F.col(f"v.{c}").alias(c) for c in value_cols])
+
+
+def _snapshot(spark: SparkSession, output_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot under ``<output_dir>_snapshots`` and the last batch it covers."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{output_dir.rstrip('/')}_snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None, -1
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        return None, -1
+    upto = max(done)
+    return spark.read.parquet(f"{root.toString()}/upto={upto}"), upto
+
+
 def latest_per_key(spark: SparkSession, output_dir: str, key: str = KEY) -> DataFrame:
-    """The newest row per key across the batches written by a ``foreachBatch`` job."""
+    """The newest row per key across the batches written by a ``foreachBatch`` job.
+
+    Reads the newest compacted snapshot (see ``compact_updates``) and only the
+    batch folders after it; the batch id filter prunes the older folders.
+    """
+    snapshot, upto = _snapshot(spark, output_dir)
+    written = spark.read.parquet(output_dir).filter(F.col("batch_id") > upto)
+    rows = written if snapshot is None else snapshot.unionByName(written.select(*snapshot.columns))
+    return _newest(rows, key).drop("batch_id")
+
+
+def compact_updates(spark: SparkSession, output_dir: str, key: str = KEY) -> int:
+    """Fold every batch written so far into a snapshot of the newest row per key; returns its last batch id.
+
+    Readers then skip the folded batch folders, so reading the current rows
+    costs the number of keys plus recent updates, not every update ever made.
+    Nothing is deleted; a snapshot counts once its ``_SUCCESS`` marker exists.
+    """
+    snapshot, upto = _snapshot(spark, output_dir)
     written = spark.read.parquet(output_dir)
-    value_cols = [c for c in written.columns if c not in (key, "batch_id")]
-    newest = written.groupBy(key).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
-    return newest.select(key, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+    last = written.agg(F.max("batch_id")).first()[0]
+    if last is None or last <= upto:
+        return upto
+    fresh = written.filter((F.col("batch_id") > upto) & (F.col("batch_id") <= last))
+    rows = fresh if snapshot is None else snapshot.unionByName(fresh.select(*snapshot.columns))
+    _newest(rows, key).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}_snapshots/upto={last}")
+    return last
 
 
 def streaming_user_features(
