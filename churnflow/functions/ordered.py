@@ -61,6 +61,29 @@ def add_sums_below(df: DataFrame, order_col: str, value_cols: list[str], ranges:
     )
 
 
+def _bracket(values: DataFrame, n: int, first: int, last: int, relative_error: float) -> tuple[float, float, int]:
+    """Bounds [a, b] of column ``v`` holding the 0-based ranks ``first`` to ``last - 1``, and the count below a.
+
+    A quantile sketch proposes the bounds and one pass checks them; a failed
+    check retries with a ten times finer sketch before taking the whole range.
+    """
+    eps = relative_error
+    for _ in range(3):
+        qa = max(0.0, first / n - 3 * eps)
+        qb = min(1.0, last / n + 3 * eps)
+        row = values.agg(F.percentile_approx("v", [qa, qb], int(math.ceil(1 / eps))).alias("b")).first()
+        a, b = row["b"][0], row["b"][1]
+        stats = values.agg(
+            F.count_if(F.col("v") < a).alias("below"),
+            F.count_if((F.col("v") >= a) & (F.col("v") <= b)).alias("inside"),
+        ).first()
+        below, inside = stats["below"], stats["inside"]
+        if below <= first and below + inside >= last:
+            return a, b, below
+        eps /= 10
+    return -math.inf, math.inf, 0
+
+
 def exact_quantile(df: DataFrame, col: str, q: float, relative_error: float = 1e-4) -> float | None:
     """The ``q`` quantile of ``col`` by linear interpolation over the sorted values.
 
@@ -76,18 +99,7 @@ def exact_quantile(df: DataFrame, col: str, q: float, relative_error: float = 1e
     p = q * (n - 1)
     lo, hi = math.floor(p), math.ceil(p)
     frac = p - lo
-    eps = relative_error
-    qa = max(0.0, lo / n - 3 * eps)
-    qb = min(1.0, (hi + 1) / n + 3 * eps)
-    row = values.agg(F.percentile_approx("v", [qa, qb], int(math.ceil(1 / eps))).alias("b")).first()
-    a, b = row["b"][0], row["b"][1]
-    stats = values.agg(
-        F.count_if(F.col("v") < a).alias("below"),
-        F.count_if((F.col("v") >= a) & (F.col("v") <= b)).alias("inside"),
-    ).first()
-    below, inside = stats["below"], stats["inside"]
-    if not (below <= lo and below + inside >= hi + 1):
-        a, b, below = -math.inf, math.inf, 0
+    a, b, below = _bracket(values, n, lo, hi + 1, relative_error)
     band = (
         values.filter((F.col("v") >= a) & (F.col("v") <= b))
         .groupBy("v")
@@ -117,17 +129,7 @@ def kth_smallest_pair(df: DataFrame, value_col: str, tie_col: str, k: int, relat
     n = pairs.count()
     if k < 1 or k > n:
         return None
-    eps = relative_error
-    qa, qb = max(0.0, (k - 1) / n - 3 * eps), min(1.0, k / n + 3 * eps)
-    row = pairs.agg(F.percentile_approx("v", [qa, qb], int(math.ceil(1 / eps))).alias("b")).first()
-    a, b = row["b"][0], row["b"][1]
-    stats = pairs.agg(
-        F.count_if(F.col("v") < a).alias("below"),
-        F.count_if((F.col("v") >= a) & (F.col("v") <= b)).alias("inside"),
-    ).first()
-    below, inside = stats["below"], stats["inside"]
-    if not (below < k <= below + inside):
-        a, b, below = -math.inf, math.inf, 0
+    a, b, below = _bracket(pairs, n, k - 1, k, relative_error)
     band = pairs.filter((F.col("v") >= a) & (F.col("v") <= b))
     ranked = band.select("v", "t", F.row_number().over(Window.orderBy("v", "t")).alias("r"))
     hit = ranked.filter(F.col("r") == k - below).first()

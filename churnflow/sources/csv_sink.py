@@ -18,7 +18,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 NULL_MARK = "\u0000"
 
 
-def write_log_csv(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int = 5_000_000) -> None:
+def write_log_csv(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int = 1_000_000) -> None:
     """Write ``df`` as CSV files under ``path`` with one header line per file and no index column.
 
     ``mode="overwrite"`` creates or replaces the folder. Files are capped at
