@@ -224,3 +224,15 @@ def test_dirty_csv_binds_by_position(spark, scratch):
     assert (header.file, header.names_match, header.fields, header.data_lines) == ("landing/day/f.csv", False, 6, 6)
     assert landed_csv.checked_scan(files).count() == 0
     assert landed_csv.scan_drop_malformed(files).count() == 2
+
+
+def test_landed_file_names_are_relative_and_decoded(spark, scratch):
+    root = os.path.join(scratch, "land ing")
+    names = ["landing/d 1/a b%.csv", "landing/d 1/x+y.csv"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("user_id,timestamp,call_duration_mins,data_usage_mb,complaint_flag,churn_label\nU1,,1,2,0,0\n")
+    files = {r.file for r in landed_csv.read_landed_files(spark, root).collect()}
+    scanned = {r.file for r in landed_csv.read_landed_csv(spark, root, with_file=True).collect()}
+    assert files == scanned == set(names)
