@@ -15,24 +15,27 @@ from churnflow.sources.schema import EVENT_LOG_SCHEMA
 CHECK_COLUMNS = ("check", "column_name", "violations")
 
 
-def _checks(log: DataFrame, schema: StructType) -> list[tuple[str, str, Column | int]]:
+def _checks(log: DataFrame, schema: StructType, mask: Column | None = None) -> list[tuple[str, str, Column | int]]:
+    """The checks as (check, column, aggregate or constant); ``mask`` limits which rows count."""
     fields = {f.name: f.dataType for f in log.schema.fields}
-    checks: list[tuple[str, str, Column | int]] = [("rows", "*", F.count(F.lit(1)))]
+
+    def counted(cond: Column) -> Column:
+        return F.count_if(cond if mask is None else (mask & cond))
+
+    every = F.lit(True)
+    checks: list[tuple[str, str, Column | int]] = [("rows", "*", counted(every))]
     for f in schema.fields:
         checks.append(("schema", f.name, int(fields.get(f.name) != f.dataType)))
     for f in schema.fields:
-        if f.name in fields:
-            checks.append(("null", f.name, F.count_if(F.col(f.name).isNull())))
-        else:
-            checks.append(("null", f.name, F.count(F.lit(1))))
+        checks.append(("null", f.name, counted(F.col(f.name).isNull() if f.name in fields else every)))
     for f in schema.fields:
         if isinstance(f.dataType, (FloatType, DoubleType)):
             present = f.name in fields and isinstance(fields[f.name], (FloatType, DoubleType))
-            checks.append(("nan", f.name, F.count_if(F.isnan(f.name)) if present else 0))
+            checks.append(("nan", f.name, counted(F.isnan(f.name)) if present else 0))
     for name in ("complaint_flag", "churn_label"):
         if name in {f.name for f in schema.fields}:
             c = F.col(name)
-            expr = F.count_if(c.isNotNull() & ~c.isin(0, 1)) if name in fields else 0
+            expr = counted(c.isNotNull() & ~c.isin(0, 1)) if name in fields else 0
             checks.append(("out_of_domain", name, expr))
     return checks
 
@@ -61,14 +64,15 @@ def unpivot_counts(counts: DataFrame, labels: list[tuple[str, str]]) -> DataFram
 
 
 def validation_aggregates(
-    log: DataFrame, schema: StructType = EVENT_LOG_SCHEMA, streaming: bool = False
+    log: DataFrame, schema: StructType = EVENT_LOG_SCHEMA, streaming: bool = False, mask: Column | None = None
 ) -> tuple[list[Column], list[tuple[str, str]]]:
     """The aggregate expressions of ``validate_log`` and the labels of their results.
 
     Shared with the streaming validation job, which keeps the same counts as
-    running state; there, constant checks are wrapped in an aggregate.
+    running state (constant checks are then wrapped in an aggregate), and with
+    jobs that count only the rows a ``mask`` selects within a wider scan.
     """
-    checks = _checks(log, schema)
+    checks = _checks(log, schema, mask)
 
     def as_agg(v):
         if isinstance(v, Column):

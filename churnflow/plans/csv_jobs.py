@@ -68,18 +68,28 @@ def csv_to_parquet_job(spark: SparkSession, landing_root: str, output_path: str)
 
 
 def log_validation_job(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Files read, mismatched headers, malformed lines, then the log checks over the typed rows."""
-    files = landed_csv.read_landed_files(spark, landing_root)
-    header = landed_csv.header_report(files).agg(
-        F.count(F.lit(1)).cast("bigint").alias("c0"),
-        F.count_if(~F.col("names_match")).cast("bigint").alias("c1"),
-    )
-    malformed = landed_csv.malformed_lines(files).agg(F.count(F.lit(1)).cast("bigint").alias("c2"))
-    file_checks = quality.unpivot_counts(
-        header.crossJoin(malformed), [("files", "*"), ("header_mismatch", "*"), ("malformed", "*")]
+    """Files read, mismatched headers, malformed lines, then the log checks over the typed rows.
+
+    Everything comes from one scan of the landed files and one global
+    aggregate: each line carries its file's header facts, so file-level and
+    line-level counts are masks over the same rows.
+    """
+    lines = landed_csv.landed_lines(landed_csv.read_landed_files(spark, landing_root))
+    header = F.col("line_no") == 1
+    data = F.col("is_data")
+    typed = lines.select("line_no", "names_match", "is_data", "fields", *[F.col(f"raw_{c}") for c in EVENT_LOG_COLUMNS], *landed_csv.typed_columns("raw_"))
+    file_checks = [
+        F.count_if(header).cast("bigint").alias("f0"),
+        F.count_if(header & ~F.col("names_match")).cast("bigint").alias("f1"),
+        F.count_if(data & landed_csv.is_malformed()).cast("bigint").alias("f2"),
+    ]
+    aggs, labels = quality.validation_aggregates(typed.select(*EVENT_LOG_COLUMNS), mask=data)
+    counts = typed.agg(*file_checks, *aggs)
+    renamed = counts.select(
+        F.col("f0").alias("c0"), F.col("f1").alias("c1"), F.col("f2").alias("c2"),
+        *[F.col(f"c{i}").alias(f"c{i + 3}") for i in range(len(labels))],
     )
-    typed = landed_csv.read_landed_csv(spark, landing_root)
-    return file_checks.unionByName(quality.validate_log(typed))
+    return quality.unpivot_counts(renamed, [("files", "*"), ("header_mismatch", "*"), ("malformed", "*"), *labels])
 
 
 def mock_log_generation_job(spark: SparkSession, output_path: str, rows: int = 50_000, seed: int = 42) -> DataFrame:
