@@ -75,11 +75,14 @@ def horizon_features(
 ) -> DataFrame:
     """Features from events before ``cutoff``, label from ``[cutoff, cutoff + horizon)``.
 
+    A cutoff without a time zone is taken as UTC.
     Rows with a null time fall in neither part. The label is 1 when a row in
     the window has churn label 1, else 0. Users without a row before the cutoff
     are dropped. Rows at or after the window's end are filtered before the
     shuffle, and the filter reaches the file scan.
     """
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
     end = cutoff + dt.timedelta(days=horizon_days)
     ts = F.col(TIME)
     before = ts < F.lit(cutoff)

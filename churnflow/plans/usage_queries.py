@@ -180,23 +180,19 @@ def score_and_write(spark: SparkSession, artifact_path: str, log_rows: DataFrame
     return spark.read.parquet(output_path)
 
 
-def latest_event_time(log_rows: DataFrame) -> dt.datetime | None:
-    """The latest event time of a log (one scalar)."""
-    return log_rows.agg(F.max(schema.TIME).alias("t")).first()["t"]
-
-
 def horizon_window_fits(log_rows: DataFrame, cutoff: dt.datetime, horizon_days: int) -> bool:
-    """True when the label window ends no later than the log's latest event."""
-    latest = latest_event_time(log_rows)
-    if latest is None:
-        return False
-    if latest.tzinfo is None:
-        latest = latest.replace(tzinfo=dt.timezone.utc) if _session_is_utc(log_rows) else latest.astimezone()
-    return cutoff + dt.timedelta(days=horizon_days) <= latest
+    """True when the label window ``[cutoff, cutoff + horizon)`` ends no later than the log's latest event.
+
+    The comparison runs in Spark on instants, so neither the session nor the
+    local time zone matters.
+    """
+    end = F.lit(_utc(cutoff) + dt.timedelta(days=horizon_days))
+    row = log_rows.agg(F.max(schema.TIME).alias("t")).select((F.col("t") >= end).alias("fits")).first()
+    return bool(row["fits"])
 
 
-def _session_is_utc(df: DataFrame) -> bool:
-    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC") in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+def _utc(t: dt.datetime) -> dt.datetime:
+    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t
 
 
 def horizon_training_job(

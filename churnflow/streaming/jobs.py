@@ -10,7 +10,8 @@ replaces what it wrote before.
 Jobs run with ``availableNow`` by default: every file present at start is
 processed, in micro-batches of ``max_files_per_trigger`` files, and the job
 stops. A scheduler calls them again as new files land; a long-running
-deployment passes a processing-time trigger instead.
+deployment passes ``processing_time`` (for example "1 minute") and gets the
+running query back.
 """
 
 from __future__ import annotations
@@ -49,22 +50,30 @@ def read_log_stream(
     )
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+def _run(writer, processing_time: str | None = None) -> StreamingQuery:
+    """Start the query: with ``processing_time`` (e.g. '1 minute') it keeps running and is
+    returned; otherwise it processes the files present now and returns once done."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return query
 
 
 def streaming_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 8
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 8,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Clean each arrival and append it to a Parquet table (exactly once through the sink's log)."""
     stream = cleaning.clean_log(read_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _run(writer.option("path", output_dir))
+    return _run(writer.option("path", output_dir), processing_time)
 
 
 def _batch_writer(output_dir: str, transform=None):
@@ -133,7 +142,12 @@ def compact_updates(spark: SparkSession, output_dir: str, key: str = KEY) -> int
 
 
 def streaming_user_features(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 8
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 8,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep per-subscriber totals as state and write the updated subscribers after each batch.
 
@@ -148,7 +162,7 @@ def streaming_user_features(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_batch_writer(output_dir, features.fill_rollup))
     )
-    return _run(writer)
+    return _run(writer, processing_time)
 
 
 def current_user_features(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -157,7 +171,12 @@ def current_user_features(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def streaming_validation(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 8
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 8,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running validation counts over the raw log; each batch writes the counts so far."""
     stream = read_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
@@ -168,7 +187,7 @@ def streaming_validation(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_batch_writer(output_dir))
     )
-    return _run(writer)
+    return _run(writer, processing_time)
 
 
 def current_validation(spark: SparkSession, output_dir: str, like: DataFrame) -> DataFrame:
@@ -186,6 +205,7 @@ def streaming_scoring(
     output_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 8,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep per-subscriber totals of next month's log and rescore the updated subscribers each batch.
 
@@ -206,7 +226,7 @@ def streaming_scoring(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_batch_writer(output_dir, score))
     )
-    return _run(writer)
+    return _run(writer, processing_time)
 
 
 def current_scores(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -223,6 +243,7 @@ def streaming_csv_ingest(
     checkpoint_dir: str,
     glob: str = "*.csv",
     max_files_per_trigger: int = 16,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Pick up landed CSV files, type and clean their rows, append them to a date-partitioned table.
 
@@ -248,4 +269,4 @@ def streaming_csv_ingest(
         .option("checkpointLocation", checkpoint_dir)
         .option("path", output_dir)
     )
-    return _run(writer)
+    return _run(writer, processing_time)
