@@ -70,26 +70,15 @@ def csv_to_parquet_job(spark: SparkSession, landing_root: str, output_path: str)
 def log_validation_job(spark: SparkSession, landing_root: str) -> DataFrame:
     """Files read, mismatched headers, malformed lines, then the log checks over the typed rows.
 
-    Everything comes from one scan of the landed files and one global
-    aggregate: each line carries its file's header facts, so file-level and
-    line-level counts are masks over the same rows.
+    Two splittable scans: the typed CSV scan feeds the per-column checks, and
+    a line scan counts files, header mismatches and malformed lines.
     """
-    lines = landed_csv.landed_lines(landed_csv.read_landed_files(spark, landing_root))
-    header = F.col("line_no") == 1
-    data = F.col("is_data")
-    typed = lines.select("line_no", "names_match", "is_data", "fields", *[F.col(f"raw_{c}") for c in EVENT_LOG_COLUMNS], *landed_csv.typed_columns("raw_"))
-    file_checks = [
-        F.count_if(header).cast("bigint").alias("f0"),
-        F.count_if(header & ~F.col("names_match")).cast("bigint").alias("f1"),
-        F.count_if(data & landed_csv.is_malformed()).cast("bigint").alias("f2"),
-    ]
-    aggs, labels = quality.validation_aggregates(typed.select(*EVENT_LOG_COLUMNS), mask=data)
-    counts = typed.agg(*file_checks, *aggs)
-    renamed = counts.select(
-        F.col("f0").alias("c0"), F.col("f1").alias("c1"), F.col("f2").alias("c2"),
-        *[F.col(f"c{i}").alias(f"c{i + 3}") for i in range(len(labels))],
+    checks = quality.unpivot_counts(
+        landed_csv.file_checks(landed_csv.read_landed_text(spark, landing_root)),
+        [("files", "*"), ("header_mismatch", "*"), ("malformed", "*")],
     )
-    return quality.unpivot_counts(renamed, [("files", "*"), ("header_mismatch", "*"), ("malformed", "*"), *labels])
+    typed = landed_csv.read_landed_csv(spark, landing_root)
+    return checks.unionByName(quality.validate_log(typed))
 
 
 def mock_log_generation_job(spark: SparkSession, output_path: str, rows: int = 50_000, seed: int = 42) -> DataFrame:
@@ -102,20 +91,19 @@ def mock_log_generation_job(spark: SparkSession, output_path: str, rows: int = 5
     return read_log_csv(spark, output_path, nullable_event_log_schema())
 
 
-def checked_scan_job(spark: SparkSession, landing_root: str, report_path: str) -> DataFrame:
+def checked_scan_job(spark: SparkSession, lines: DataFrame, report_path: str) -> DataFrame:
     """Typed rows (plus ``file``) of the files whose header names the six columns in order.
 
-    Files with another header are not read: their lines give no rows. They are
-    written with their header to ``report_path`` (Parquet) and counted in the
-    log, so an operator can fix or re-map them.
+    ``lines`` is the landed text as (file, line_no, line). Files with another
+    header give no rows; they are written with their header to
+    ``report_path`` (Parquet) and counted in the log, so an operator can fix
+    or re-map them.
     """
-    files = landed_csv.read_landed_files(spark, landing_root)
-    rejected = landed_csv.rejected_files(files)
-    rejected.write.mode("overwrite").parquet(report_path)
+    landed_csv.rejected_files(lines).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     count = report.count()
     if count:
         log.warning("Rejected %d landed files with unexpected headers; see %s", count, report_path)
         for row in report.limit(20).collect():
             log.warning("  %s: %r", row["file"], row["header"])
-    return landed_csv.checked_scan(files)
+    return landed_csv.checked_scan(lines)

@@ -212,7 +212,7 @@ def test_dirty_csv_binds_by_position(spark, scratch):
         "S": (0.0, 0.0, 0, 0),
         "T": (1.0, 2.0, 1, 1),
     }
-    files = landed_csv.read_landed_files(spark, scratch)
+    files = landed_csv.read_landed_lines(spark, scratch)
     bad = {r.line_no: (r.reason, r.fields, r.bad_columns) for r in landed_csv.malformed_lines(files).collect()}
     assert bad == {
         3: ("bad_value", 6, ["timestamp", "call_duration_mins"]),
@@ -224,6 +224,8 @@ def test_dirty_csv_binds_by_position(spark, scratch):
     assert (header.file, header.names_match, header.fields, header.data_lines) == ("landing/day/f.csv", False, 6, 6)
     assert landed_csv.checked_scan(files).count() == 0
     assert landed_csv.scan_drop_malformed(files).count() == 2
+    text = landed_csv.read_landed_text(spark, scratch)
+    assert tuple(landed_csv.file_checks(text).first()) == (1, 1, 4)
 
 
 def test_landed_file_names_are_relative_and_decoded(spark, scratch):
@@ -233,6 +235,6 @@ def test_landed_file_names_are_relative_and_decoded(spark, scratch):
         os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
         with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
             fh.write("user_id,timestamp,call_duration_mins,data_usage_mb,complaint_flag,churn_label\nU1,,1,2,0,0\n")
-    files = {r.file for r in landed_csv.read_landed_files(spark, root).collect()}
+    files = {r.file for r in landed_csv.read_landed_lines(spark, root).collect()}
     scanned = {r.file for r in landed_csv.read_landed_csv(spark, root, with_file=True).collect()}
     assert files == scanned == set(names)
