@@ -22,9 +22,13 @@ log = logging.getLogger(__name__)
 
 def ingest(spark: SparkSession, landing_root: str, log_count: bool = True) -> DataFrame:
     """Read the landed files with the fixed schema, log the raw row count, clean the rows."""
-    raw = landed_csv.read_landed_csv(spark, landing_root)
-    if log_count:
-        log.info("Loaded %d raw rows from %s", raw.count(), landing_root)
+    try:
+        raw = landed_csv.read_landed_csv(spark, landing_root)
+        if log_count:
+            log.info("Loaded %d raw rows from %s", raw.count(), landing_root)
+    except Exception:
+        log.exception("Failed to read landed files under %s", landing_root)
+        raise
     return cleaning.clean_log(raw)
 
 

@@ -22,3 +22,10 @@ def test_validate_landed_files(spark, scratch, capsys):
     main(["validate", scratch])
     out = capsys.readouterr().out
     assert "malformed" in out and "header_mismatch" in out
+
+
+def test_a_missing_landing_folder_stops_the_job(spark, scratch):
+    import pytest
+
+    with pytest.raises(Exception):
+        main(["ingest", f"{scratch}/nothing-here"])

@@ -237,3 +237,25 @@ def test_landed_file_names_are_relative_and_decoded(spark, scratch):
     files = {r.file for r in landed_csv.read_landed_lines(spark, root).collect()}
     scanned = {r.file for r in landed_csv.read_landed_csv(spark, root, with_file=True).collect()}
     assert files == scanned == set(names)
+
+
+def test_csv_round_trip_keeps_awkward_values(spark, scratch):
+    import datetime as dt
+
+    from churnflow.sources.csv_sink import csv_round_trip
+    from churnflow.sources.schema import USAGE_LOG_SCHEMA
+
+    t = dt.datetime(2026, 3, 4, 10, 0, 0, 123456)
+    # made-up keys: spaces, empty, zero-width space, quotes, commas, a line break, long text
+    keys = [" a", "b ", "", "c​", 'd"e', "f,g", "h\ni", "x" * 600, None, "\\N", "NaN"]
+    rows = [
+        (k, t if i % 3 else None, [1.5, float("nan"), float("inf"), -2.25, None][i % 5], float("-inf") if i == 2 else 3.0, i - 1, None, t)
+        for i, k in enumerate(keys)
+    ]
+    df = spark.createDataFrame(rows, USAGE_LOG_SCHEMA)
+    back = csv_round_trip(df, f"{scratch}/rt").collect()
+
+    def norm(rs):
+        return sorted((tuple("nan" if isinstance(x, float) and x != x else x for x in r) for r in rs), key=repr)
+
+    assert norm(back) == norm(df.collect())
