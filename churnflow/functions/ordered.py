@@ -12,12 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """The input written once under the checkpoint directory, since several passes read it."""
-    from churnflow.plans.storage import materialize
-
-    return materialize(df, "ordered")
+from churnflow.plans.storage import staged
 
 
 def _range_bounds(df: DataFrame, order_col: str, ranges: int) -> list[float]:
@@ -92,7 +87,11 @@ def exact_quantile(df: DataFrame, col: str, q: float, relative_error: float = 1e
     brackets the two ranks; only values inside the bracket are grouped and
     ordered, so no task holds the whole column. Nulls are ignored.
     """
-    values = _checkpointed(df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()))
+    with staged(df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()), "quantile") as values:
+        return _quantile_of(values, q, relative_error)
+
+
+def _quantile_of(values: DataFrame, q: float, relative_error: float) -> float | None:
     n = values.count()
     if n == 0:
         return None
@@ -123,9 +122,12 @@ def kth_smallest_pair(df: DataFrame, value_col: str, tie_col: str, k: int, relat
     Used to pick exactly k rows by a random draw: rows whose pair is at or
     below the result. A sketch brackets the rank; only the bracket is ordered.
     """
-    pairs = _checkpointed(
-        df.select(F.col(value_col).cast("double").alias("v"), F.col(tie_col).alias("t")).filter(F.col("v").isNotNull())
-    )
+    chosen = df.select(F.col(value_col).cast("double").alias("v"), F.col(tie_col).alias("t")).filter(F.col("v").isNotNull())
+    with staged(chosen, "kth") as pairs:
+        return _kth_of(pairs, k, relative_error)
+
+
+def _kth_of(pairs: DataFrame, k: int, relative_error: float) -> tuple | None:
     n = pairs.count()
     if k < 1 or k > n:
         return None

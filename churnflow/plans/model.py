@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnflow.functions.metrics import majority_rate, roc_auc
 from churnflow.operators.splits import in_test_set
-from churnflow.plans.storage import materialize
+from churnflow.plans.storage import materialize, staged
 from churnflow.sources.schema import CHURN, FEATURE_COLUMNS, KEY, LABEL
 
 log = logging.getLogger(__name__)
@@ -143,10 +143,10 @@ def train_evaluate(features: DataFrame, seed: int = SEED, test_percent: int = 20
 
     The metrics are also logged to 4 decimals.
     """
-    features = materialize(features)
-    predictions = materialize(forest_predictions(features, seed, test_percent))
-    metrics = evaluate(predictions).first()
-    n_users = features.count()
+    with staged(features, "users") as users:
+        with staged(forest_predictions(users, seed, test_percent), "predictions") as predictions:
+            metrics = evaluate(predictions).first()
+        n_users = users.count()
     log.info("Area under ROC: %s", "n/a" if metrics["auc"] is None else f"{metrics['auc']:.4f}")
     log.info("Accuracy: %s", "n/a" if metrics["accuracy"] is None else f"{metrics['accuracy']:.4f}")
     spark = features.sparkSession
@@ -178,8 +178,8 @@ def fit_artifact(train_log: DataFrame | None = None, features: DataFrame | None
     if features is None and train_log is None:
         raise ValueError("give the training log rows or a feature table")
     table = features if features is not None else sql.transform(with_label_column(train_log))
-    vectors = materialize(model_vectors(table))
-    model = fit_forest(vectors, **params)
+    with staged(model_vectors(table), "train-vectors") as vectors:
+        model = fit_forest(vectors, **params)
     return PipelineModel(stages=[sql, model_inputs_stage(), vector_stage(), model])
 
 

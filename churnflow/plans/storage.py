@@ -7,7 +7,9 @@ machine-local folder.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +40,24 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextlib.contextmanager
+def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """``materialize`` for a step whose results are computed before it ends.
+
+    Yields the written copy and removes the folder this call wrote once the
+    block exits, so repeated runs do not pile up scratch data.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        _remove_own_folder(df.sparkSession, path)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
