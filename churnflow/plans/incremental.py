@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,26 +163,29 @@ def delivery_rows(log_rows: DataFrame, day: dt.date) -> DataFrame:
 def merge_deliveries(spark: SparkSession, log_rows: DataFrame, store_root: str) -> DataFrame:
     """Merge every delivery of ``log_rows`` not yet in the store, one day at a time, in order.
 
-    The pending deliveries are rolled up in one pass over the log (one row per
-    day and subscriber, written under the store), so each merge reads only
-    its day's roll-up and the stored state.
+    Deliveries are merged in day order, so the recorded ones are the days up
+    to the latest recorded. One pass over the rows received after it rolls
+    them up per day and subscriber and writes that under the store; each
+    merge then reads only its day's roll-up and the stored state.
     """
     store = FeatureStore(spark, store_root)
     commits = store.commits()
-    pending = [d for d in deliveries(log_rows) if d.isoformat() not in commits]
-    if not pending:
-        return store.features()
-    staged = f"{store.root}/_staged/{pending[0].isoformat()}_{pending[-1].isoformat()}"
-    first = dt.datetime(pending[0].year, pending[0].month, pending[0].day, tzinfo=dt.timezone.utc)
-    clean = cleaning.clean_log(log_rows.filter(F.col(RECEIVED) >= F.lit(first)))
-    by_day = clean.withColumn("delivery_day", utc_date(F.col(RECEIVED)).cast("string"))
-    rolled = (
-        by_day.groupBy("delivery_day", KEY)
-        .agg(*delivery_state_aggregates())
-        .filter(F.col("delivery_day").isin([d.isoformat() for d in pending]))
+    rows = log_rows
+    if commits:
+        last = dt.date.fromisoformat(max(commits))
+        after = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        rows = rows.filter(F.col(RECEIVED) >= F.lit(after))
+    by_day = cleaning.clean_log(rows).withColumn("delivery_day", utc_date(F.col(RECEIVED)).cast("string"))
+    rolled = by_day.filter(F.col("delivery_day").isNotNull()).groupBy("delivery_day", KEY).agg(*delivery_state_aggregates())
+    staged = f"{store.root}/_staged/{uuid.uuid4().hex[:12]}"
+    rolled.write.partitionBy("delivery_day").parquet(staged)
+    pending = sorted(
+        r[0]
+        for r in spark.read.schema(f"{STATE_SCHEMA}, delivery_day date").parquet(staged).select("delivery_day").distinct().collect()
+        if str(r[0]) not in commits
     )
-    rolled.write.mode("overwrite").partitionBy("delivery_day").parquet(staged)
     for day in pending:
-        part = spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/delivery_day={day.isoformat()}")
-        store.merge_state_of(day.isoformat(), part, commits)
+        name = str(day)
+        part = spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/delivery_day={name}")
+        store.merge_state_of(name, part, commits)
     return store.features()
