@@ -13,7 +13,9 @@ import logging
 from pyspark.sql import SparkSession
 
 from churnflow.plans import csv_jobs, usage_queries
+from churnflow.plans import model as churn_model
 from churnflow.sources import tables
+from churnflow.streaming import jobs
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,6 +40,22 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("tables_dir")
     s.add_argument("output")
     s.add_argument("--table", default="scoring_events")
+    for name, help_text in [
+        ("stream-ingest", "clean usage-log files as they land and append them to a table"),
+        ("stream-features", "keep per-subscriber features current as usage-log files land"),
+        ("stream-validate", "keep running validation counts as usage-log files land"),
+    ]:
+        s = sub.add_parser(name, help=help_text)
+        s.add_argument("source")
+        s.add_argument("output")
+        s.add_argument("checkpoint")
+        s.add_argument("--every", default=None, help="processing-time trigger such as '1 minute'; default: process what is there and stop")
+    s = sub.add_parser("stream-score", help="rescore subscribers with a saved artifact as next month's log lands")
+    s.add_argument("artifact")
+    s.add_argument("source")
+    s.add_argument("output")
+    s.add_argument("checkpoint")
+    s.add_argument("--every", default=None)
     s = sub.add_parser("generate", help="generate a synthetic usage log and write it as CSV")
     s.add_argument("output")
     s.add_argument("--rows", type=int, default=50_000)
@@ -64,9 +82,25 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "score":
         rows = tables.read_table(spark, args.tables_dir, args.table)
         usage_queries.score_and_write(spark, args.artifact, rows, args.output)
+    elif args.job in ("stream-ingest", "stream-features", "stream-validate", "stream-score"):
+        _stream(spark, args)
     elif args.job == "generate":
         csv_jobs.mock_log_generation_job(spark, args.output, rows=args.rows, seed=args.seed)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.job == "stream-ingest":
+        query = jobs.streaming_ingest(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
+    elif args.job == "stream-features":
+        query = jobs.streaming_user_features(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
+    elif args.job == "stream-validate":
+        query = jobs.streaming_validation(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
+    else:
+        artifact = churn_model.load_artifact(args.artifact)
+        query = jobs.streaming_scoring(spark, args.source, artifact, args.output, args.checkpoint, processing_time=args.every)
+    if args.every:
+        query.awaitTermination()
+
+
 if __name__ == "__main__":
     main()

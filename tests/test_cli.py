@@ -29,3 +29,18 @@ def test_a_missing_landing_folder_stops_the_job(spark, scratch):
 
     with pytest.raises(Exception):
         main(["ingest", f"{scratch}/nothing-here"])
+
+
+def test_stream_features_processes_landed_files(spark, scratch):
+    import datetime as dt
+
+    from churnflow.sources.schema import USAGE_LOG_SCHEMA
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [("U1", t, 1.0, 2.0, 0, 1, t), ("U1", t, 3.0, None, 1, 0, t), ("U2", t, None, 4.0, None, None, t)]
+    spark.createDataFrame(rows, USAGE_LOG_SCHEMA).write.parquet(f"{scratch}/in/d1")
+    main(["stream-features", f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"])
+    from churnflow.streaming.jobs import current_user_features
+
+    got = {r.user_id: tuple(r)[1:] for r in current_user_features(spark, f"{scratch}/out").collect()}
+    assert got == {"U1": (4.0, 1.0, 1, 1), "U2": (0.0, 4.0, 0, 0)}
