@@ -32,29 +32,38 @@ def _rollup_aggregates(keep: Column | None = None) -> list[Column]:
     ]
 
 
-def user_rollup(clean: DataFrame) -> DataFrame:
-    """One row per key of a cleaned log; ``label`` is the largest known churn label, or null.
-
-    Filled zeros count in the mean, flags are added (2 adds 2), repeated rows
-    count each time. A user whose labels are all null keeps a null label.
-    """
+def _raw_rollup(clean: DataFrame) -> DataFrame:
     return clean.groupBy(KEY).agg(*_rollup_aggregates(), F.max(CHURN).alias(LABEL))
 
 
-def fill_rollup(rollup: DataFrame) -> DataFrame:
-    """The final zero fill: null or NaN numbers become 0, an unknown label becomes 0 (retained)."""
+def fill_rollup(rollup: DataFrame, unknown_label: int | None = 0) -> DataFrame:
+    """The final zero fill: null or NaN numbers become 0; an unknown label becomes ``unknown_label``.
+
+    With the default 0, a user without a known label counts as retained.
+    """
+    label = F.col(LABEL) if unknown_label is None else F.coalesce(LABEL, F.lit(unknown_label))
     return rollup.select(
         KEY,
         zero_if_missing_double("total_call_duration").alias("total_call_duration"),
         zero_if_missing_double("avg_data_usage").alias("avg_data_usage"),
         F.coalesce("total_complaints", F.lit(0).cast("bigint")).alias("total_complaints"),
-        F.coalesce(LABEL, F.lit(0)).cast("int").alias(LABEL),
+        label.cast("int").alias(LABEL),
     )
 
 
+def user_rollup(clean: DataFrame) -> DataFrame:
+    """One row per key of a cleaned log; ``label`` is the largest known churn label, or null.
+
+    Filled zeros count in the mean, flags are added (2 adds 2), repeated rows
+    count each time. The measures are filled as in ``user_features``; only a
+    user whose labels are all null keeps a null label.
+    """
+    return fill_rollup(_raw_rollup(clean), unknown_label=None)
+
+
 def user_features(clean: DataFrame) -> DataFrame:
     """Roll a cleaned log up to one feature row per subscriber, labels filled with 0."""
-    return fill_rollup(user_rollup(clean))
+    return fill_rollup(_raw_rollup(clean))
 
 
 def assemble_features(features: DataFrame, output_col: str = "features") -> DataFrame:

@@ -267,7 +267,7 @@ SELECT user_id, "timestamp",
 FROM usage_events
 """
 
-USER_ROLLUP_SQL = f"""
+_SUMS_SQL = f"""
 SELECT user_id,
        SUM(CAST(call_duration_mins AS DOUBLE)) AS total_call_duration,
        AVG(CAST(data_usage_mb AS DOUBLE)) AS avg_data_usage,
@@ -277,12 +277,17 @@ FROM ({CLEAN_LOG_SQL}) AS clean
 GROUP BY user_id
 """
 
-USER_FEATURES_SQL = f"""
+USER_ROLLUP_SQL = f"""
 SELECT user_id,
        CASE WHEN isnan(total_call_duration) THEN 0 ELSE COALESCE(total_call_duration, 0) END AS total_call_duration,
        CASE WHEN isnan(avg_data_usage) THEN 0 ELSE COALESCE(avg_data_usage, 0) END AS avg_data_usage,
        COALESCE(total_complaints, 0) AS total_complaints,
-       CAST(COALESCE(label, 0) AS INTEGER) AS label
+       label
+FROM ({_SUMS_SQL}) AS sums
+"""
+
+USER_FEATURES_SQL = f"""
+SELECT user_id, total_call_duration, avg_data_usage, total_complaints, CAST(COALESCE(label, 0) AS INTEGER) AS label
 FROM ({USER_ROLLUP_SQL}) AS rollup
 """
 

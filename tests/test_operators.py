@@ -259,3 +259,13 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
         return sorted((tuple("nan" if isinstance(x, float) and x != x else x for x in r) for r in rs), key=repr)
 
     assert norm(back) == norm(df.collect())
+
+
+def test_rollup_fills_like_features_except_the_label(spark):
+    inf = float("inf")
+    rows = [("A", None, inf, 1.0, 0, None), ("A", None, -inf, 1.0, 0, None), ("B", None, 1.0, 2.0, 1, 1)]
+    clean = cleaning.clean_log(log_df(spark, rows))
+    rollup = {r.user_id: tuple(r)[1:] for r in features.user_rollup(clean).collect()}
+    users = {r.user_id: tuple(r)[1:] for r in features.user_features(clean).collect()}
+    assert rollup["A"] == (0.0, 1.0, 0, None) and users["A"] == (0.0, 1.0, 0, 0)
+    assert {k: v[:3] + (0 if v[3] is None else v[3],) for k, v in rollup.items()} == users
