@@ -9,23 +9,12 @@ sum, so no step orders the whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from churnflow.functions.ordered import add_sums_below
 from churnflow.plans.storage import materialize
 
-AUC_SCHEMA = StructType(
-    [
-        StructField("auc", DoubleType(), True),
-        StructField("positives", LongType(), False),
-        StructField("negatives", LongType(), False),
-    ]
-)
-
 
 def score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
     """One row per distinct score with the number of positive and negative rows."""
@@ -54,29 +43,24 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
 
 
 def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
-    """AUC from at most ``bins`` ROC points, as MLlib's evaluator computes it by default.
-
-    The evaluator merges runs of consecutive sorted scores into bins and takes
-    the area by the trapezoid rule. The counts are exact; the AUC is null when
-    one class is absent.
+    """AUC from the ROC curve through at most ``bins`` points, by the trapezoid rule.
+
+    Cut points come from a quantile sketch of the score; each bin merges a
+    run of consecutive sorted scores (equal scores always share a bin). The
+    trapezoid area through the bins' cumulative counts is the tie-aware rank
+    statistic over the bin index, so the exact formula runs on at most
+    ``bins`` distinct values: one aggregate pass, no sort of the scores. The
+    counts are exact; the AUC is null when one class is absent.
     """
-    spark = scored.sparkSession
-    counts = scored.agg(
-        F.count_if(F.col(label) == 1).cast("bigint").alias("positives"),
-        F.count_if(F.col(label) == 0).cast("bigint").alias("negatives"),
-    ).first()
-    p, n = counts["positives"], counts["negatives"]
-    auc = None
-    if p and n:
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="raw", labelCol="y", metricName="areaUnderROC", numBins=bins
-        )
-        rows = scored.filter(F.col(label).isin(0, 1)).select(
-            F.col(label).cast("double").alias("y"), F.col(score).cast("double").alias("s")
-        )
-        raw = array_to_vector(F.array(-F.col("s"), F.col("s"))).alias("raw")
-        auc = float(evaluator.evaluate(rows.select("y", raw)))
-    return spark.createDataFrame([(auc, int(p), int(n))], AUC_SCHEMA)
+    s = F.col(score).cast("double")
+    cuts = scored.agg(F.percentile_approx(s, [i / bins for i in range(1, bins)], 10 * bins).alias("b")).first()["b"] or []
+    bounds = sorted({float(c) for c in cuts if c is not None})
+    if bounds:
+        arr = F.array(*[F.lit(c) for c in bounds])
+        bin_index = F.size(F.filter(arr, lambda c: c < s))
+    else:
+        bin_index = F.lit(0)
+    return roc_auc(scored.select(bin_index.alias("_bin"), F.col(label).alias("_label")), "_bin", "_label")
 
 
 def accuracy(predicted: DataFrame, prediction: Column | str = "prediction", label: str = "label") -> DataFrame:

@@ -269,3 +269,14 @@ def test_rollup_fills_like_features_except_the_label(spark):
     users = {r.user_id: tuple(r)[1:] for r in features.user_features(clean).collect()}
     assert rollup["A"] == (0.0, 1.0, 0, None) and users["A"] == (0.0, 1.0, 0, 0)
     assert {k: v[:3] + (0 if v[3] is None else v[3],) for k, v in rollup.items()} == users
+
+
+def test_binned_auc_is_close_to_exact_with_heavy_ties(spark):
+    rnd = random.Random(21)
+    rows = [(0.0 if rnd.random() < 0.3 else rnd.random(), int(rnd.random() < 0.4)) for _ in range(20000)]
+    df = spark.createDataFrame(rows, "score double, label int").repartition(6)
+    exact = metrics.roc_auc(df).first()
+    binned = metrics.roc_auc_binned(df).first()
+    assert (binned.positives, binned.negatives) == (exact.positives, exact.negatives)
+    assert abs(binned.auc - exact.auc) <= 0.002
+    assert metrics.roc_auc_binned(df.filter("label = 1")).first().auc is None
