@@ -111,13 +111,27 @@ def _snapshot(spark: SparkSession, output_dir: str) -> tuple[DataFrame | None, i
     return spark.read.parquet(f"{root.toString()}/upto={upto}"), upto
 
 
-def latest_per_key(spark: SparkSession, output_dir: str, key: str = KEY) -> DataFrame:
+def _has_batches(spark: SparkSession, output_dir: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(root) and any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(root))
+
+
+def latest_per_key(spark: SparkSession, output_dir: str, key: str = KEY, schema: str | None = None) -> DataFrame:
     """The newest row per key across the batches written by a ``foreachBatch`` job.
 
     Reads the newest compacted snapshot (see ``compact_updates``) and only the
     batch folders after it; the batch id filter prunes the older folders.
+    Before any batch was written it returns no rows, with ``schema`` when given.
     """
     snapshot, upto = _snapshot(spark, output_dir)
+    if not _has_batches(spark, output_dir):
+        if snapshot is not None:
+            return snapshot.drop("batch_id")
+        if schema is None:
+            raise FileNotFoundError(f"no batches written under {output_dir}")
+        return spark.createDataFrame([], schema)
     written = spark.read.parquet(output_dir).filter(F.col("batch_id") > upto)
     rows = written if snapshot is None else snapshot.unionByName(written.select(*snapshot.columns))
     return _newest(rows, key).drop("batch_id")
@@ -167,7 +181,10 @@ def streaming_user_features(
 
 def current_user_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest feature row of every subscriber written by ``streaming_user_features``."""
-    return latest_per_key(spark, output_dir).select(KEY, "total_call_duration", "avg_data_usage", "total_complaints", "label")
+    schema = "user_id string, total_call_duration double, avg_data_usage double, total_complaints bigint, label int"
+    return latest_per_key(spark, output_dir, schema=schema).select(
+        KEY, "total_call_duration", "avg_data_usage", "total_complaints", "label"
+    )
 
 
 def streaming_validation(
@@ -231,7 +248,11 @@ def streaming_scoring(
 
 def current_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest score of every subscriber written by ``streaming_scoring``."""
-    return latest_per_key(spark, output_dir).select(
+    schema = (
+        "user_id string, total_call_duration double, avg_data_usage double, total_complaints bigint, "
+        "churn_probability double, prediction double"
+    )
+    return latest_per_key(spark, output_dir, schema=schema).select(
         KEY, "total_call_duration", "avg_data_usage", "total_complaints", "churn_probability", "prediction"
     )
 

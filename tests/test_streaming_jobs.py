@@ -72,3 +72,8 @@ def test_compaction_keeps_the_current_rows(spark, scratch):
     _same(jobs.current_user_features(spark, out), expected)
     jobs.compact_updates(spark, out)
     _same(jobs.current_user_features(spark, out), expected)
+
+
+def test_current_rows_before_any_batch_are_empty(spark, scratch):
+    assert jobs.current_user_features(spark, f"{scratch}/nothing").count() == 0
+    assert jobs.current_scores(spark, f"{scratch}/nothing").columns[-1] == "prediction"
