@@ -16,7 +16,8 @@ def meet_in_buckets(rows: DataFrame, bucket: str, member: str, most: int = 2048)
     Buckets of one row are left out: nothing meets there. A bucket of over
     ``most`` rows is dealt into parts by ``member``, and every two of its parts
     meet in a piece of their own, so any two rows of a bucket meet while no
-    piece grows with its bucket.
+    piece grows with its bucket. ``part`` is a row's own part and ``other`` the
+    one that it meets.
     """
     sizes = rows.groupBy(bucket).count().where("count > 1").select(F.col(bucket).alias("of"), F.ceil(F.col("count") / most).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64(member), F.col("parts")).cast("int")
@@ -26,7 +27,7 @@ def meet_in_buckets(rows: DataFrame, bucket: str, member: str, most: int = 2048)
         .withColumn("part", part)
         .withColumn("other", other)
         .withColumn("piece", F.xxhash64(bucket, F.least("part", "other"), F.greatest("part", "other")))
-        .drop("of", "parts", "part", "other")
+        .drop("of", "parts")
         .repartition(F.col("piece"))
         .sortWithinPartitions("piece")
     )

@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnflow.llm.embeddings import near_vector_groups
 from churnflow.llm.license_scan import scan_licenses
+from churnflow.llm.line_chunks import remove_repeated_chunks
+from churnflow.llm.mixing import mix
 from churnflow.llm.multiset_hash import compare_with_edits
 from churnflow.llm.packing import pack_documents
 from churnflow.llm.sharding import shard_records
 from churnflow.llm.simhash import near_duplicate_groups
+from churnflow.llm.surrogates import replace_personal_data
 from churnflow.llm.toxicity import train_toxicity
 from churnflow.sources.tables import read_table
 
@@ -24,7 +28,7 @@ SHARDS = 40
 TOXIC = 0.3
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -59,9 +63,38 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer(), longest=2048, end_id=1)
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(), longest=2048, end_id=1)
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.95 or more."""
+    return near_vector_groups(read_table(spark, tables_dir, "embeddings"), similarity=0.95)
+
+
+def deduplicated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the chunks of lines that stand in an earlier one, and how many characters went."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
+    return remove_repeated_chunks(docs).select("doc_id", "text", (F.col("chars_before") - F.length("text")).alias("removed_chars"))
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Each labelled document's domain: toxic, else poor or good by its quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to take every document for 90 % good, 8 % poor and 2 % toxic tokens, with all good ones kept."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return mix(docs, labelled_domains(labels), {"good": 0.90, "poor": 0.08, "toxic": 0.02}, whole="good")
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data. The key comes from SURROGATE_KEY, which production keeps secret."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
