@@ -16,7 +16,7 @@ KINDS = {
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)",
     "secret": r"\b(?:AKIA[0-9A-Z]{16}|(?:ghp|sk|pk|xox[a-z])[_-][A-Za-z0-9_-]{16,}|[0-9a-f]{32,64}|[0-9A-F]{32,64})\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "number": r"(?<![\w.])(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){2,5}(?!\w)",
+    "number": r"(?<![\w.])(?:\+\d{1,3}[ -]?|\d{1,3}[ -])?(?:\(\d{2,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){2,5}(?!\w)",
 }
 #: Every kind has an at sign, a digit or a title. Those are quick to look for.
 HINT = rf"[@0-9]|\b(?:{WOMEN}|{MEN})\.? \p{{Lu}}"
