@@ -9,7 +9,7 @@ sum, so no step orders the whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnflow.functions.ordered import add_sums_below
@@ -80,12 +80,8 @@ def accuracy(predicted: DataFrame, prediction: Column | str = "prediction", labe
 def label_balance(features: DataFrame, label: str = "label") -> DataFrame:
     """One row per label that occurs: label, users, share of all users."""
     per_label = features.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("users"))
-    total = features.agg(F.count(F.lit(1)).alias("_all"))
-    return per_label.crossJoin(F.broadcast(total)).select(
-        F.col(label).cast("int").alias("label"),
-        "users",
-        (F.col("users") / F.col("_all")).cast("double").alias("share"),
-    )
+    everyone = F.sum("users").over(Window.partitionBy(F.lit(0)))  # over the few result rows
+    return per_label.select(F.col(label).cast("int").alias("label"), "users", (F.col("users") / everyone).cast("double").alias("share"))
 
 
 def majority_rate(labels: DataFrame, label: str = "label") -> Column:

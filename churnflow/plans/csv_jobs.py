@@ -61,13 +61,12 @@ def train_evaluate_job(spark: SparkSession, landing_root: str) -> DataFrame:
 def csv_to_parquet_job(spark: SparkSession, landing_root: str, output_path: str) -> DataFrame:
     """Write the cleaned landed rows to Parquet partitioned by UTC event date, replacing the table.
 
-    Rows are not shuffled before the write: landed files hold events of one
-    or two days, so each task writes about as many files as dates it sees,
-    and Spark sorts locally by the partition column.
+    Rows are brought together by date before the write, so each date gets few
+    files; dates with many rows are split among tasks.
     """
     clean = ingest(spark, landing_root)
     dated = clean.select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
-    dated.write.mode("overwrite").partitionBy("event_date").parquet(output_path)
+    dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(output_path)
     return spark.read.parquet(output_path).select(*EVENT_LOG_COLUMNS, "event_date")
 
 

@@ -1,24 +1,17 @@
 """Scheduled re-runs that merge new deliveries into a stored per-subscriber table.
 
-The store keeps, per subscriber, the additive state behind the features:
-row count, sums of call minutes, usage and complaints, and the largest known
-churn label. A delivery (the rows received on one UTC day) is rolled up on
-its own and merged into the state by one aggregation over the union of the
-two, which touches each subscriber once however many rows the delivery has.
-
-Each merge writes a new version of the state and then records the delivery
-in a commit folder (``_deliveries/<day>``, naming the version). A delivery
-already recorded is skipped, so re-running after a crash, or merging the
-same delivery twice, leaves the table as it was; a version written without
-its commit is simply overwritten on the next run.
+The store keeps one small roll-up for each delivery (the rows received on one
+UTC day): per subscriber the row count, sums of call minutes, usage and
+complaints, and the largest known churn label. These add up, so the features
+over all deliveries are one aggregation over the roll-ups.
+
+Each roll-up records how many rows its day had. A run rolls up only days that
+have more rows now than recorded, and replaces their roll-ups. So a run before
+a day is over, a repeated run and days in any order all lead to the same table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +20,9 @@ from churnflow.functions.dates import utc_date
 from churnflow.operators import cleaning
 from churnflow.sources.schema import CALLS, CHURN, COMPLAINT, KEY, RECEIVED, USAGE
 
-STATE_SCHEMA = "user_id string, rows bigint, sum_calls double, sum_usage double, sum_complaints bigint, max_label int"
+ROLLUP_SCHEMA = (
+    "user_id string, rows bigint, sum_calls double, sum_usage double, sum_complaints bigint, max_label int, received bigint, delivery_day string"
+)
 
 
 def delivery_state_aggregates() -> list:
@@ -41,29 +36,6 @@ def delivery_state_aggregates() -> list:
     ]
 
 
-def delivery_state(clean: DataFrame) -> DataFrame:
-    """Additive per-subscriber state of cleaned rows."""
-    return clean.groupBy(KEY).agg(*delivery_state_aggregates())
-
-
-def merge_state(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Upsert: new subscribers are inserted, known ones get the delivery's totals added.
-
-    Both sides hold one row per subscriber and the state is additive, so the
-    merge is a union followed by one aggregation on the key: a single
-    shuffle, with no join.
-    """
-    columns = ["user_id", "rows", "sum_calls", "sum_usage", "sum_complaints", "max_label"]
-    both = stored.select(*columns).unionByName(delivery.select(*columns))
-    return both.groupBy(KEY).agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("sum_calls").cast("double").alias("sum_calls"),
-        F.sum("sum_usage").cast("double").alias("sum_usage"),
-        F.sum("sum_complaints").cast("bigint").alias("sum_complaints"),
-        F.max("max_label").cast("int").alias("max_label"),
-    )
-
-
 def state_features(state: DataFrame) -> DataFrame:
     """The user_features columns from the stored state."""
     return state.select(
@@ -75,117 +47,39 @@ def state_features(state: DataFrame) -> DataFrame:
     )
 
 
-class FeatureStore:
-    """A stored per-subscriber table under ``root`` with its delivery commits."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def commits(self) -> dict[str, int]:
-        """Merged delivery days and the state version each produced."""
-        jvm, fs = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_deliveries")
-        if not fs.exists(folder):
-            return {}
-        out = {}
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith(".") or name.startswith("_"):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            out[name] = int(json.loads(text)["version"])
-        return out
-
-    def _record(self, day: str, version: int) -> None:
-        jvm, fs = self._fs()
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_deliveries/{day}")
-        temp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_deliveries/.{day}.tmp")
-        stream = fs.create(temp, True)
-        try:
-            stream.write(bytearray(json.dumps({"delivery": day, "version": version}).encode()))
-        finally:
-            stream.close()
-        if not fs.rename(temp, final):
-            raise RuntimeError(f"could not commit delivery {day}")
-
-    def state(self, commits: dict[str, int] | None = None) -> DataFrame:
-        """The latest committed state (empty before the first merge)."""
-        commits = self.commits() if commits is None else commits
-        if not commits:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.root}/state/v={max(commits.values())}")
-
-    def merge(self, day: str, delivery_rows: DataFrame) -> bool:
-        """Merge one delivery of raw rows unless it is already recorded; True when it was merged."""
-        return self.merge_state_of(day, delivery_state(cleaning.clean_log(delivery_rows)))
-
-    def merge_state_of(self, day: str, delivery: DataFrame, commits: dict[str, int] | None = None) -> bool:
-        """Merge a delivery already rolled up by ``delivery_state``; skipped when recorded."""
-        commits = self.commits() if commits is None else commits
-        if day in commits:
-            return False
-        version = max(commits.values(), default=0) + 1
-        merged = merge_state(self.state(commits), delivery)
-        merged.write.mode("overwrite").parquet(f"{self.root}/state/v={version}")
-        self._record(day, version)
-        commits[day] = version
-        return True
-
-    def features(self) -> DataFrame:
-        """The stored table on the columns of user_features."""
-        return state_features(self.state())
-
-
-def deliveries(log_rows: DataFrame) -> list[dt.date]:
-    """The UTC days of ``received_at`` present in a log, in order."""
-    days = log_rows.select(utc_date(F.col(RECEIVED)).alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days if r["d"] is not None]
-
-
-def delivery_rows(log_rows: DataFrame, day: dt.date) -> DataFrame:
-    """Rows received on ``day`` (UTC); the range predicate reaches the Parquet scan."""
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    received = F.col(RECEIVED)
-    return log_rows.filter((received >= F.lit(start)) & (received < F.lit(end)))
+def stored_rollups(spark: SparkSession, store_root: str) -> DataFrame:
+    """One row per subscriber and merged delivery; none before the first merge."""
+    spark.createDataFrame([], ROLLUP_SCHEMA).write.mode("append").partitionBy("delivery_day").parquet(store_root)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(store_root)
+
+
+def stored_features(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored table on the columns of user_features."""
+    totals = stored_rollups(spark, store_root).groupBy(KEY).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("sum_calls").alias("sum_calls"),
+        F.sum("sum_usage").alias("sum_usage"),
+        F.sum("sum_complaints").alias("sum_complaints"),
+        F.max("max_label").alias("max_label"),
+    )
+    return state_features(totals)
 
 
 def merge_deliveries(spark: SparkSession, log_rows: DataFrame, store_root: str) -> DataFrame:
-    """Merge every delivery of ``log_rows`` not yet in the store, one day at a time, in order.
+    """Merge the deliveries of ``log_rows`` that are new or have grown, and return the stored features.
 
-    Deliveries are merged in day order, so the recorded ones are the days up
-    to the latest recorded. One pass over the rows received after it rolls
-    them up per day and subscriber and writes that under the store; each
-    merge then reads only its day's roll-up and the stored state.
+    ``log_rows`` holds whole days so far: a day's roll-up is replaced, not
+    added to. One pass over the received times finds the days to merge, one
+    row each; one pass over their rows writes all roll-ups.
     """
-    store = FeatureStore(spark, store_root)
-    commits = store.commits()
-    rows = log_rows
-    if commits:
-        last = dt.date.fromisoformat(max(commits))
-        after = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-        rows = rows.filter(F.col(RECEIVED) >= F.lit(after))
-    by_day = cleaning.clean_log(rows).withColumn("delivery_day", utc_date(F.col(RECEIVED)).cast("string"))
-    rolled = by_day.filter(F.col("delivery_day").isNotNull()).groupBy("delivery_day", KEY).agg(*delivery_state_aggregates())
-    staged = f"{store.root}/_staged/{uuid.uuid4().hex[:12]}"
-    rolled.write.partitionBy("delivery_day").parquet(staged)
-    pending = sorted(
-        r[0]
-        for r in spark.read.schema(f"{STATE_SCHEMA}, delivery_day date").parquet(staged).select("delivery_day").distinct().collect()
-        if str(r[0]) not in commits
-    )
-    for day in pending:
-        name = str(day)
-        part = spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/delivery_day={name}")
-        store.merge_state_of(name, part, commits)
-    return store.features()
+    dated = log_rows.withColumn("delivery_day", utc_date(F.col(RECEIVED)).cast("string"))
+    recorded = stored_rollups(spark, store_root).groupBy("delivery_day").agg(F.max("received").alias("recorded"))
+    now = dated.where("delivery_day is not null").groupBy("delivery_day").agg(F.count("*").alias("received"))
+    grown = now.join(recorded, "delivery_day", "left").where("recorded is null or received > recorded").select("delivery_day", "received")
+    pending = spark.createDataFrame(grown.collect(), "delivery_day string, received bigint")
+    rows = cleaning.clean_log(dated.join(F.broadcast(pending), "delivery_day"))
+    rolled = rows.groupBy("delivery_day", "received", KEY).agg(*delivery_state_aggregates())
+    columns = [part.split()[0] for part in ROLLUP_SCHEMA.split(", ")]
+    writer = rolled.select(*columns).hint("rebalance", "delivery_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("delivery_day").parquet(store_root)
+    return stored_features(spark, store_root)

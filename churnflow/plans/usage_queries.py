@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.functions import metrics
+from churnflow.functions.dates import utc_date
 from churnflow.operators import cleaning, features, quality, ranking, splits
 from churnflow.plans import incremental
 from churnflow.plans import model as churn_model
@@ -118,6 +119,32 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.roc_auc_binned(materialize(user_features(spark, tables_dir)), "total_call_duration", "label")
 
 
+def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and the shares marked as churn or complaint, per UTC date of the raw usage log.
+
+    Shows when labels or collectors change. Events without a time form a row
+    with a null date; a share is null when no event of the date has the value.
+    """
+    known = lambda c: F.count(c).cast("bigint")
+    share = lambda c: F.try_divide(F.count_if(F.col(c) == 1), F.count(c)).cast("double")
+    log_rows = tables.usage_events(spark, tables_dir)
+    return log_rows.groupBy(utc_date(F.col(schema.TIME)).alias("event_date")).agg(
+        F.count("*").cast("bigint").alias("events"),
+        known(schema.CHURN).alias("known_labels"),
+        share(schema.CHURN).alias("churn_share"),
+        known(schema.COMPLAINT).alias("known_flags"),
+        share(schema.COMPLAINT).alias("complaint_share"),
+    )
+
+
+LABEL_DRIFT_SQL = """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS event_date, count(*) AS events,
+       count(churn_label) AS known_labels, count(*) FILTER (churn_label = 1) / nullif(count(churn_label), 0) AS churn_share,
+       count(complaint_flag) AS known_flags, count(*) FILTER (complaint_flag = 1) / nullif(count(complaint_flag), 0) AS complaint_share
+FROM usage_events GROUP BY ALL
+"""
+
+
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the rule 'any complaint means churn'."""
     users = user_features(spark, tables_dir)
@@ -132,7 +159,7 @@ def high_value_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_value_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers at or above a sketch 0.8 quantile of call minutes."""
-    return ranking.high_value_users_approx(user_features(spark, tables_dir))
+    return ranking.high_value_users_approx(materialize(user_features(spark, tables_dir)))
 
 
 def forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,9 +229,10 @@ def horizon_training_job(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Train and evaluate next-horizon churn; no rows when the label window runs past the data."""
-    clean = cleaning.clean_log(tables.usage_events(spark, tables_dir))
+    log_rows = tables.usage_events(spark, tables_dir)
+    clean = cleaning.clean_log(log_rows)
     out_schema = "train_users bigint, test_users bigint, positives bigint, auc double, accuracy double"
-    if not horizon_window_fits(clean, cutoff, horizon_days):
+    if not horizon_window_fits(log_rows, cutoff, horizon_days):
         return spark.createDataFrame([], out_schema)
     result = churn_model.train_evaluate(features.horizon_features(clean, cutoff, horizon_days))
     return result.select("train_users", "test_users", "positives", "auc", "accuracy")
@@ -218,8 +246,9 @@ def next_30_day_churn_scores(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Fit the horizon model on 'train' subscribers, save it with the roll-up, score next month's log."""
-    clean = cleaning.clean_log(tables.usage_events(spark, tables_dir))
-    if not horizon_window_fits(clean, cutoff, horizon_days):
+    log_rows = tables.usage_events(spark, tables_dir)
+    clean = cleaning.clean_log(log_rows)
+    if not horizon_window_fits(log_rows, cutoff, horizon_days):
         raise ValueError("the label window runs past the latest event; refusing to train")
     base = work_dir(spark, "next-30-days")
     horizon = features.horizon_features(clean, cutoff, horizon_days)

@@ -28,6 +28,8 @@ from churnflow.plans import model as churn_model
 from churnflow.sources import landed_csv
 from churnflow.sources.schema import CHURN, EVENT_LOG_COLUMNS, KEY, TIME, USAGE_LOG_SCHEMA
 
+#: Files are read however old they are. By default Spark skips those much older than the newest, and forgets their names.
+MAX_FILE_AGE = "36500d"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -45,6 +47,7 @@ def read_log_stream(
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("recursiveFileLookup", True)
         .parquet(source_dir)
     )
@@ -278,6 +281,7 @@ def streaming_csv_ingest(
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .csv(landing_root)
     )
     typed = raw.select(*[F.col(c).alias(f"raw_{c}") for c in EVENT_LOG_COLUMNS]).select(*landed_csv.typed_columns("raw_"))

@@ -1,4 +1,6 @@
-"""The incremental feature store: day-by-day merges equal a full recompute, re-runs change nothing."""
+"""The incremental feature store: merges in any order and at any time equal a full recompute."""
+
+from pyspark.sql import functions as F
 
 from churnflow.plans import incremental
 from churnflow.plans import usage_queries as uq
@@ -7,30 +9,22 @@ from churnflow.sources import tables
 from tests.helpers import assert_same
 
 
-def test_incremental_merge_equals_full_recompute_and_is_idempotent(spark, data_dir):
+def test_merge_equals_full_recompute_and_is_idempotent(spark, data_dir):
     tables_dir = f"{data_dir}/sf0.001"
     store_root = work_dir(spark, "t-store")
     log_rows = tables.usage_events(spark, tables_dir)
-    result = incremental.merge_deliveries(spark, log_rows, store_root)
     expected = uq.user_features(spark, tables_dir).collect()
-    assert_same(result, expected)
-    store = incremental.FeatureStore(spark, store_root)
-    day = incremental.deliveries(log_rows)[3]
-    assert not store.merge(day.isoformat(), incremental.delivery_rows(log_rows, day))
-    assert_same(store.features(), expected)
     assert_same(incremental.merge_deliveries(spark, log_rows, store_root), expected)
+    assert_same(incremental.merge_deliveries(spark, log_rows, store_root), expected)
+    one_day = log_rows.where("to_date(received_at) = '2026-03-09'")
+    assert_same(incremental.merge_deliveries(spark, one_day, store_root), expected)
 
 
-def test_incremental_merge_recovers_from_an_uncommitted_version(spark, data_dir):
+def test_merge_before_a_day_is_over_and_out_of_order(spark, data_dir):
     tables_dir = f"{data_dir}/sf0.001"
-    store_root = work_dir(spark, "t-store-crash")
+    store_root = work_dir(spark, "t-store-noon")
     log_rows = tables.usage_events(spark, tables_dir)
-    days = incremental.deliveries(log_rows)
-    store = incremental.FeatureStore(spark, store_root)
-    for day in days[:5]:
-        store.merge(day.isoformat(), incremental.delivery_rows(log_rows, day))
-    # a crash after writing the next version but before recording its delivery
-    pending = incremental.merge_state(store.state(), incremental.delivery_state(log_rows.limit(0)))
-    pending.write.mode("overwrite").parquet(f"{store_root}/state/v=6")
+    incremental.merge_deliveries(spark, log_rows.where(F.col("received_at") >= "2026-04-20"), store_root)
+    incremental.merge_deliveries(spark, log_rows.where(F.col("received_at") < "2026-03-15 12:00:00"), store_root)
     result = incremental.merge_deliveries(spark, log_rows, store_root)
     assert_same(result, uq.user_features(spark, tables_dir).collect())

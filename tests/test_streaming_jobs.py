@@ -3,6 +3,7 @@ also across a stop and restart, and compaction keeps the current rows."""
 
 import datetime as dt
 import os
+import time
 
 from churnflow.operators import cleaning, features, quality
 from churnflow.sources.schema import USAGE_LOG_SCHEMA
@@ -77,3 +78,35 @@ def test_compaction_keeps_the_current_rows(spark, scratch):
 def test_current_rows_before_any_batch_are_empty(spark, scratch):
     assert jobs.current_user_features(spark, f"{scratch}/nothing").count() == 0
     assert jobs.current_scores(spark, f"{scratch}/nothing").columns[-1] == "prediction"
+
+
+def _aged(folder, days):
+    """Set the files' times back, as when an old backlog lands late."""
+    then = time.time() - days * 86400
+    for name in os.listdir(folder):
+        os.utime(os.path.join(folder, name), (then, then))
+
+
+def test_late_files_are_read_and_returning_ones_are_not(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _deliver(spark, src, 0)
+    _aged(f"{src}/day=0", 20)
+    _deliver(spark, src, 1)
+    jobs.streaming_ingest(spark, src, f"{scratch}/clean", f"{scratch}/ck", max_files_per_trigger=1)
+    _deliver(spark, src, 2)
+    _aged(f"{src}/day=2", 10)
+    _aged(f"{src}/day=0", 0)
+    jobs.streaming_ingest(spark, src, f"{scratch}/clean", f"{scratch}/ck", max_files_per_trigger=1)
+    assert spark.read.parquet(f"{scratch}/clean").count() == cleaning.clean_log(_all(spark, [0, 1, 2])).count()
+
+
+def test_late_csv_files_are_read(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    for name, age in (("a.csv", 0), ("b.csv", 10)):
+        with open(f"{src}/{name}", "w") as f:
+            f.write("user_id,timestamp,call_duration_mins,data_usage_mb,complaint_flag,churn_label\nUSER_1,2026-03-04 10:00:00,1,2,0,0\n")
+        then = time.time() - age * 86400
+        os.utime(f"{src}/{name}", (then, then))
+        jobs.streaming_csv_ingest(spark, src, f"{scratch}/out", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/out").count() == 2

@@ -18,6 +18,7 @@ CASES = [
     (uq.horizon_features, uq.HORIZON_FEATURES_SQL),
     (uq.hash_split, uq.HASH_SPLIT_SQL),
     (uq.label_balance, uq.LABEL_BALANCE_SQL),
+    (uq.label_drift, uq.LABEL_DRIFT_SQL),
     (uq.roc_auc, uq.ROC_AUC_SQL),
     (uq.accuracy, uq.ACCURACY_SQL),
     (uq.high_value_users, uq.HIGH_VALUE_USERS_SQL),
