@@ -9,6 +9,9 @@ sum, so no step orders the whole table in one task.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,11 @@ def score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row: exact tie-aware AUC, positives P and negatives N; AUC is null when P or N is 0."""
     distinct_scores = materialize(score_counts(scored, score, label), "score-counts")
-    counts = add_sums_below(distinct_scores, "score", ["neg"])
+    return _area(add_sums_below(distinct_scores, "score", ["neg"]))
+
+
+def _area(counts: DataFrame) -> DataFrame:
+    """The AUC from the positives and negatives at each score and the negatives below it."""
     wins = F.sum(F.col("pos").cast("double") * (F.col("neg_below").cast("double") + 0.5 * F.col("neg")))
     agg = counts.agg(
         wins.alias("wins"),
@@ -48,19 +55,19 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", label: str = "label"
     Cut points come from a quantile sketch of the score; each bin merges a
     run of consecutive sorted scores (equal scores always share a bin). The
     trapezoid area through the bins' cumulative counts is the tie-aware rank
-    statistic over the bin index, so the exact formula runs on at most
-    ``bins`` distinct values: one aggregate pass, no sort of the scores. The
+    statistic over the bins, of which there are few enough for one task. The
     counts are exact; the AUC is null when one class is absent.
     """
-    s = F.col(score).cast("double")
-    cuts = scored.agg(F.percentile_approx(s, [i / bins for i in range(1, bins)], 10 * bins).alias("b")).first()["b"] or []
-    bounds = sorted({float(c) for c in cuts if c is not None})
+    rows = scored.select(F.col(score).cast("double").alias("_score"), F.col(label).alias("_label"))
+    cuts = rows.agg(F.percentile_approx("_score", [i / bins for i in range(1, bins)], 10 * bins)).first()[0] or []
+    bounds = sorted({c for c in cuts if math.isfinite(c)})
     if bounds:
-        arr = F.array(*[F.lit(c) for c in bounds])
-        bin_index = F.size(F.filter(arr, lambda c: c < s))
+        splits = [-math.inf, *bounds, math.inf]
+        rows = Bucketizer(splits=splits, inputCol="_score", outputCol="_bin", handleInvalid="keep").transform(rows)
     else:
-        bin_index = F.lit(0)
-    return roc_auc(scored.select(bin_index.alias("_bin"), F.col(label).alias("_label")), "_bin", "_label")
+        rows = rows.withColumn("_bin", F.lit(0.0))
+    below = F.sum("neg").over(Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1))
+    return _area(score_counts(rows, "_bin", "_label").withColumn("neg_below", F.coalesce(below, F.lit(0))))
 
 
 def accuracy(predicted: DataFrame, prediction: Column | str = "prediction", label: str = "label") -> DataFrame:

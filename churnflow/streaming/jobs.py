@@ -272,19 +272,18 @@ def streaming_csv_ingest(
     """Pick up landed CSV files, type and clean their rows, append them to a date-partitioned table.
 
     The file source records every file it has read in the checkpoint, so each
-    file is read once, also after a restart or when it lands again.
+    file is read once, also after a restart or when it lands again. Lines of
+    white space alone are passed over.
     """
     raw = (
-        spark.readStream.schema(landed_csv.RAW_FIELDS)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
+        spark.readStream.schema("line string")
+        .options(**landed_csv.WHOLE_LINES)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", MAX_FILE_AGE)
         .csv(landing_root)
     )
-    typed = raw.select(*[F.col(c).alias(f"raw_{c}") for c in EVENT_LOG_COLUMNS]).select(*landed_csv.typed_columns("raw_"))
+    typed = landed_csv.parse_lines(raw).select(*landed_csv.typed_columns("raw_"))
     clean = cleaning.clean_log(typed)
     dated = clean.select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
     writer = (
