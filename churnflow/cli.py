@@ -8,10 +8,12 @@ error when a step fails.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 
 from pyspark.sql import SparkSession
 
+from churnflow.operators import ranking
 from churnflow.plans import csv_jobs, usage_queries
 from churnflow.plans import model as churn_model
 from churnflow.sources import tables
@@ -40,6 +42,19 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("tables_dir")
     s.add_argument("output")
     s.add_argument("--table", default="scoring_events")
+    s = sub.add_parser("next-30-days", help="train on churn in the 30 days after a cutoff, then score next month's log")
+    s.add_argument("tables_dir")
+    s.add_argument("output")
+    s.add_argument("--cutoff", type=dt.datetime.fromisoformat, default=usage_queries.HORIZON_CUTOFF, help="end of the feature window, in UTC")
+    s = sub.add_parser("at-risk", help="rank the high-value subscribers among stored scores by churn probability")
+    s.add_argument("scores")
+    s.add_argument("output")
+    s.add_argument("--top", type=int, default=100)
+    s = sub.add_parser("merge", help="merge new deliveries of the usage log into stored features; run it on a schedule")
+    s.add_argument("tables_dir")
+    s.add_argument("store")
+    s = sub.add_parser("compact", help="fold the updates written by stream-features or stream-score into a snapshot")
+    s.add_argument("output")
     for name, help_text in [
         ("stream-ingest", "clean usage-log files as they land and append them to a table"),
         ("stream-features", "keep per-subscriber features current as usage-log files land"),
@@ -82,6 +97,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "score":
         rows = tables.read_table(spark, args.tables_dir, args.table)
         usage_queries.score_and_write(spark, args.artifact, rows, args.output)
+    elif args.job == "next-30-days":
+        usage_queries.next_30_day_churn_scores(spark, args.tables_dir, args.output, args.cutoff)
+    elif args.job == "at-risk":
+        ranking.high_value_at_risk(spark.read.parquet(args.scores), args.top).write.mode("overwrite").parquet(args.output)
+    elif args.job == "merge":
+        usage_queries.incremental_feature_merge_job(spark, args.tables_dir, args.store)
+    elif args.job == "compact":
+        jobs.compact_updates(spark, args.output)
     elif args.job in ("stream-ingest", "stream-features", "stream-validate", "stream-score"):
         _stream(spark, args)
     elif args.job == "generate":

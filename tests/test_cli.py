@@ -15,6 +15,34 @@ def test_generate_then_fit_and_score(spark, scratch, data_dir):
     assert scores.count() == scores.select("user_id").distinct().count() > 0
 
 
+def test_next_30_days_scores_and_ranking(spark, scratch, data_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    sf = f"{data_dir}/sf0.001"
+    main(["next-30-days", sf, f"{scratch}/scores"])
+    main(["at-risk", f"{scratch}/scores", f"{scratch}/ranked", "--top", "5"])
+    scores, ranked = spark.read.parquet(f"{scratch}/scores"), spark.read.parquet(f"{scratch}/ranked")
+    users = spark.read.parquet(f"{sf}/scoring_events.parquet").where("user_id is not null").select("user_id").distinct()
+    assert scores.count() == users.count() == scores.join(users, "user_id").count()
+    assert scores.where(F.col("churn_probability").between(0, 1)).count() == scores.count()
+    assert 0 < ranked.count() <= 5
+    with pytest.raises(ValueError, match="label window"):
+        main(["next-30-days", sf, f"{scratch}/never", "--cutoff", "2100-01-01"])
+    assert not os.path.exists(f"{scratch}/never")
+
+
+def test_merge_again_leaves_the_stored_features_as_they_are(spark, scratch, data_dir):
+    from churnflow.plans.incremental import stored_features
+    from churnflow.plans.usage_queries import user_features
+    from tests.helpers import assert_same
+
+    sf = f"{data_dir}/sf0.001"
+    for _ in range(2):
+        main(["merge", sf, f"{scratch}/store"])
+        assert_same(stored_features(spark, f"{scratch}/store"), user_features(spark, sf).collect())
+
+
 def test_validate_landed_files(spark, scratch, capsys):
     os.makedirs(f"{scratch}/landing/d", exist_ok=True)
     with open(f"{scratch}/landing/d/f.csv", "w", encoding="utf-8") as fh:
@@ -42,5 +70,6 @@ def test_stream_features_processes_landed_files(spark, scratch):
     main(["stream-features", f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"])
     from churnflow.streaming.jobs import current_user_features
 
+    main(["compact", f"{scratch}/out"])
     got = {r.user_id: tuple(r)[1:] for r in current_user_features(spark, f"{scratch}/out").collect()}
     assert got == {"U1": (4.0, 1.0, 1, 1), "U2": (0.0, 4.0, 0, 0)}
