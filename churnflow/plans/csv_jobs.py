@@ -106,7 +106,7 @@ def checked_scan_job(spark: SparkSession, lines: DataFrame, report_path: str) ->
     report = spark.read.parquet(report_path)
     count = report.count()
     if count:
-        log.warning("Rejected %d landed files with unexpected headers; see %s", count, report_path)
+        log.warning("Rejected %d landed files with unexpected headers, all listed in %s; some of them:", count, report_path)
         for row in report.limit(20).collect():
             log.warning("  %s: %r", row["file"], row["header"])
     return landed_csv.checked_scan(lines)
