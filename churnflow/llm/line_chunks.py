@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, found as runs of lines."""
 
 from __future__ import annotations
 
@@ -9,68 +9,96 @@ from churnflow.plans.storage import materialize
 
 #: Lines end after a line break or a sentence, so that prose stored as one long line has several.
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
-#: Marks cuts while a text is processed: a Unicode noncharacter, which texts don't hold.
-CUT = "\ufdd0"
+#: A single line of more words than this is a passage of its own.
+LONG_LINE = 50
 
 
 def with_chunks(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, ``text``, the ``others`` and ``chunks``: the text cut into groups of lines, which add up to it.
+    """``doc_id``, ``text``, the ``others`` and ``chunks``: the text's lines, which add up to it."""
+    return docs.select("doc_id", "text", *others, F.split(F.coalesce("text", F.lit("")), LINE_END).alias("chunks"))
+
+
+def _lines_needed(i: Column, step: int, least: int) -> Column:
+    """How many lines from line ``i`` on, ahead or back, weigh ``least`` together; null if the text ends before."""
+    weights, total, few = F.col("weights"), F.get(F.col("weights"), i), F.when(F.get(F.col("weights"), i) >= least, 1)
+    for n in (2, 3):
+        total = total + F.get(weights, i + step * (n - 1))
+        few = few.when(total >= least, n)
+    far = 2 * least
+    rest = F.slice(weights, i + 1, F.lit(far)) if step > 0 else F.reverse(F.slice(weights, F.greatest(i + 2 - far, F.lit(1)), F.least(i + 1, F.lit(far))))
+    start = F.struct(F.lit(0).alias("weight"), F.lit(0).alias("n"))
+    summed = F.aggregate(
+        rest,
+        start,
+        lambda done, w: F.when(done["weight"] >= least, done).otherwise(F.struct((done["weight"] + w).alias("weight"), (done["n"] + 1).alias("n"))),
+        lambda done: F.when(done["weight"] >= least, done["n"]),
+    )
+    return few.otherwise(summed)
+
+
+def shortest_passages(docs: DataFrame, least_chars: int) -> DataFrame:
+    """``hash``, ``doc_id``, ``start`` and ``size`` (in lines) of the shortest passages from each line on and up to each line.
+
+    Every longer passage is made up of these, wherever it stands. A line weighs
+    its characters, but less than a passage needs, so that it takes a second
+    one, unless it has over ``LONG_LINE`` words.
+
+    Arrays that a lambda reads are named twice, as Spark otherwise makes them
+    anew for each line. It does so for a plain explode too, so this one is outer.
+    """
+    plain = with_chunks(docs).select("doc_id", F.transform("chunks", lambda line: F.trim(line, F.lit(" \t\r\n"))).alias("plain"))
 
-    A hash rolls over every two lines in a row. A chunk ends where it is lower
-    than one line before and after, so chunks have two lines or more (but for a
-    text's last), three on average, and the cuts inside a passage are the same
-    wherever it stands.
+    def weight(line: Column) -> Column:
+        long = (F.length(line) > 2 * LONG_LINE) & (F.size(F.split(line, r"\s+", LONG_LINE + 1)) > LONG_LINE)
+        return F.when(line == "", 0).when(long, least_chars).otherwise(F.least(F.length(line) + 1, F.lit(least_chars - 1)))
 
-    Explode ``chunks`` with an outer explode only. For a plain one, Spark puts
-    a filter on their number below these steps, which makes all of them anew
-    for each line.
-    """
-    lines = docs.select("doc_id", "text", *others, F.split(F.coalesce("text", F.lit("")), LINE_END).alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(F.rtrim(line))))
-    rolled = hashed.withColumn(
-        "rolled", F.transform("hashes", lambda own, i: F.xxhash64(own, F.when(i > 0, F.get(F.col("hashes"), i - 1)).otherwise(F.lit(0))))
-    ).drop("hashes")
+    weighed = plain.withColumn("weights", F.transform("plain", weight))
+    sizes = weighed.select(
+        "doc_id",
+        "plain",
+        F.transform("weights", lambda _, i: _lines_needed(i, 1, least_chars)).alias("ahead"),
+        F.transform("weights", lambda _, i: _lines_needed(i, -1, least_chars)).alias("back"),
+    )
 
-    def ended(line: Column, i: Column) -> Column:
-        own, before, after = (F.get(F.col("rolled"), i + shift) for shift in (0, -1, 1))
-        return F.when((i > 0) & (own < before) & (own < after), F.concat(line, F.lit(CUT))).otherwise(line)
+    def passage(start: Column, size: Column) -> Column:
+        digest = F.sha2(F.array_join(F.slice("plain", start + 1, size), "\n"), 256)
+        return F.struct(F.unhex(F.substr(digest, F.lit(1), F.lit(32))).alias("hash"), start.alias("start"), size.alias("size"))
 
-    return rolled.select("doc_id", "text", *others, F.split(F.array_join(F.transform("lines", ended), ""), CUT).alias("chunks"))
+    ahead = F.transform("ahead", lambda n, i: F.when(n.isNotNull(), passage(i, n)))
+    back = F.transform("back", lambda n, i: F.when(F.get(F.col("ahead"), i - n + 1) != n, passage(i - n + 1, n)))
+    return sizes.select("doc_id", F.explode_outer(F.concat(ahead, back)).alias("one")).where("one is not null").select("one.hash", "doc_id", "one.start", "one.size")
 
 
 def remove_repeated_chunks(docs: DataFrame, least_chars: int = 60) -> DataFrame:
-    """``docs`` with each chunk of lines kept only where it stands first, by ``doc_id`` and place.
+    """``docs`` with each passage kept only where it stands first, by ``doc_id`` and place.
+
+    A passage is a run of lines: two or more with ``least_chars`` characters
+    together, or one of over 50 words. Each repeated one goes from its first
+    line to its last. Shorter runs stay everywhere, as those repeat by chance.
 
     All columns stay; only ``text`` changes. Documents never go: a copy of
-    another text keeps an empty one. Chunks of one line or of fewer than
-    ``least_chars`` characters stay everywhere, as those repeat by chance.
-    White space at a chunk's end doesn't count. Null texts stay null. Rows that
-    repeat a ``doc_id`` with the same text are treated alike.
-
-    Chunks are matched by hash first. Then the first one's text travels to the
-    documents that repeat it and is compared there, so a chunk is only removed
-    if it is the same text.
+    another text keeps an empty one. White space around lines doesn't count.
+    Null texts stay null. Rows that repeat a ``doc_id`` with the same text are
+    treated alike. Passages are the same if 128 bits of their SHA-256 are.
     """
-    many = F.size(F.split("chunk", LINE_END, 3)) > 1
-    chunks = with_chunks(docs.select("doc_id", "text")).select("doc_id", F.posexplode_outer("chunks").alias("place", "chunk"))
-    seen = materialize(chunks.where((F.length("chunk") >= least_chars) & many).select(F.xxhash64(F.rtrim("chunk")).alias("hash"), "doc_id", "place"), "chunks")
-    place = F.struct("doc_id", "place")
+    seen = materialize(shortest_passages(docs.select("doc_id", "text"), least_chars), "passages")
+    place = F.struct("doc_id", "start")
     firsts = seen.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("hash", "first")
-    repeats = seen.join(firsts, "hash").where(place > F.col("first")).select("hash", "doc_id", "place")
-
-    # One row for each document that has a first chunk, with as many entries as it has chunks at most.
-    asked = firsts.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "hash")).alias("asked"))
-    sources = with_chunks(docs.select("doc_id", "text").join(asked, "doc_id"), "asked")
-    # The chunks are named twice, so that they are made once for a text and not once for each entry.
-    wanted = F.transform("asked", lambda one: F.struct(one["hash"].alias("hash"), F.rtrim(F.get(F.col("chunks"), one["place"])).alias("original")))
-    originals = sources.select(F.explode_outer(F.when(F.size("chunks") > 0, wanted)).alias("one")).select("one.*")
-    told = repeats.join(originals, "hash").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("place", "original"))).alias("originals"))
-
-    def kept(chunk: Column, i: Column) -> Column:
-        return F.when(F.rtrim(chunk) == F.col("originals")[i], F.lit("")).otherwise(chunk)
+    # Where a passage overlaps its own first place, that one stays whole.
+    begin = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("start", F.col("first.start") + F.col("size"))).otherwise(F.col("start"))
+    repeats = seen.join(firsts, "hash").where(place > F.col("first")).select("doc_id", begin.alias("begin"), (F.col("start") + F.col("size") - 1).alias("end"))
+    told = repeats.where("begin <= end").groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("repeated"))
 
     columns = [c for c in docs.columns if c not in ("doc_id", "text")]
     held = docs.select("doc_id", "text", F.struct(*columns).alias("others") if columns else F.lit(None).alias("others"))
-    joined = with_chunks(held.join(told, "doc_id", "left"), "others", "originals")
-    text = F.when(F.col("originals").isNull(), F.col("text")).otherwise(F.array_join(F.transform("chunks", kept), ""))
-    return joined.withColumn("text", text).select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
+    joined = with_chunks(held.join(told, "doc_id", "left"), "others", "repeated")
+    gone = F.sort_array(F.array_distinct(F.flatten(F.transform("repeated", lambda r: F.sequence(r["begin"], r["end"])))))
+    # What stays lies between one line that goes and the next, or the text's end.
+    stops = joined.withColumn("stops", F.concat(gone, F.array(F.size("chunks"))))
+
+    def kept(stop: Column, i: Column) -> Column:
+        start = F.when(i > 0, F.get(F.col("stops"), i - 1) + 1).otherwise(0)
+        return F.array_join(F.slice("chunks", start + 1, stop - start), "")
+
+    text = F.when(F.col("stops").isNull(), F.col("text")).otherwise(F.array_join(F.transform("stops", kept), ""))
+    return stops.withColumn("text", text).select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])

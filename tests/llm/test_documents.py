@@ -109,6 +109,29 @@ def test_repeated_passages_stay_once(docs, empty):
     assert line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_passages_of_51_words_go_whole(spark):
+    # Sentences made up for the test; each passage stands between other ones in both texts.
+    texts, want = [], []
+    for n in range(1, 7):
+        words = [f"w{n}x{i}" for i in range(51)]
+        cuts = [51 * i // n for i in range(n + 1)]
+        passage = "".join(" ".join(words[a:b]) + ". " for a, b in pairwise(cuts))
+        for copy, end in enumerate(("Then it ends.", "\nOther end.")):
+            own = f"Start {copy} of {n}. "
+            texts.append(own + (passage if copy == 0 else passage.rstrip()) + end)
+            want.append(texts[-1] if copy == 0 else own + "Other end.")
+    rows = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])] == want
+
+
+def test_repeats_within_a_text_and_short_lines(spark):
+    # Lines made up for the test.
+    line, short = "This line has some forty characters in it.\n", "".join(f"{i}. " for i in range(30))
+    texts = [line * 5, "Own. " + short + "Middle one.\n" + short + "End.", "Yes. No. " + line + "\n" + "Yes. No. "]
+    rows = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])] == [line * 2, "Own. " + short + "Middle one.\nEnd.", texts[2]]
+
+
 def test_chunks_add_up_to_the_text(docs):
     assert all("".join(r["chunks"]) == (r["text"] or "") for r in line_chunks.with_chunks(docs).collect())
 
