@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-WIDTH = 16  # bytes of a word that are read
+WIDTH = 16  # most bytes of a word; longer ones come in pieces
 WORD_ROWS, PAIR_ROWS = 1 << 14, 1 << 12
 INPUT, HIDDEN = 12, 8
 

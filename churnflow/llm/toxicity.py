@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.llm.recurrent import WIDTH, Adam, Network, word_rows
-from churnflow.llm.words import lower_words
+from churnflow.llm.words import short_words
 
 WINDOW, STEP = 32, 24  # words of a window, and from one window's start to the next
 MOST_WORDS = 100_000  # distinct words remembered in a task
@@ -48,7 +48,7 @@ class Scorer:
         ids, known = self.ids, len(self.ids)
         rows, owners = [], []
         for i, text in enumerate(texts):
-            words = lower_words(text)
+            words = short_words(text, WIDTH)
             numbers = np.fromiter(map(ids.__getitem__, words), np.int32, len(words))
             places = window_places(len(words))
             rows.append(np.where(places >= 0, np.append(numbers, 0)[places], 0).astype(np.int32))
@@ -118,7 +118,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 1200, turns:
     if len(set(toxic)) < 2:
         share = float(toxic.mean()) if len(toxic) else 0.0
         return ToxicityModel(network, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    words = [[w[:WIDTH] for w in lower_words(text)] for text in texts]
+    words = [short_words(text, WIDTH) for text in texts]
     places = [window_places(len(w)) for w in words]
     optimizer, groups = Adam(network.weights, 0.01), [np.flatnonzero(toxic == 1), np.flatnonzero(toxic == 0)]
     chosen = None
