@@ -14,17 +14,26 @@ from churnflow.llm.words import lower_words
 
 #: Phrases whose every place counts, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Wording of common licence notices, with labels of their own.
+#: Wording of common licence notices and paragraphs of the licences' own texts, with labels of their own.
 NOTICES = {
     "all-rights-reserved": "all rights reserved",
+    "apache-conditions": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
+    "apache-grant": "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work",
     "apache-notice": "licensed under the apache license version 2 0",
     "bsd-notice": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-warranty": "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
+    "gpl-copying": "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed",
     "gpl-notice": "this work is licensed under the gnu general public license version 3",
+    "isc-permission": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "mit-conditions": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-notice": "released under the mit license",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "unlicense-notice": "this is free and unencumbered software released into the public domain",
 }
+#: Words that name the licence. A notice that lacks one of them is another licence's.
+NAMING = {"apache-notice": "apache", "cc-by-nc-notice": "cc nc", "gpl-notice": "gnu general", "mit-notice": "mit", "mpl-notice": "mozilla"}
 MATCHES = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
@@ -46,14 +55,15 @@ class Templates:
     """Word sets to find, indexed by the rare words that a window cannot lack.
 
     A window holds a template if it has at least ``threshold`` of its distinct
-    words. Words are ordered from rare to frequent over the corpus. A window
+    words, and all of those that ``naming`` gives for it. Words are ordered from rare to frequent over the corpus. A window
     that holds a template of ``n`` words, ``k`` of them needed, has one of its
     first ``n - k + 1``; only those are looked up.
     """
 
-    def __init__(self, texts: Mapping[str, str], threshold: float, counts: Counter):
+    def __init__(self, texts: Mapping[str, str], threshold: float, counts: Counter, naming: Mapping[str, str] | None = None):
         self.index: dict[bytes, list[tuple[str, int]]] = {}
         self.words: dict[str, list[bytes]] = {}
+        self.naming = {name: set(lower_words(words.encode())) for name, words in (naming or {}).items()}
         self.needed: dict[str, int] = {}
         self.spans: dict[str, int] = {}
         for name, text in texts.items():
@@ -78,23 +88,25 @@ class Templates:
                 own, span, needed = self.words[name], self.spans[name], self.needed[name]
                 if len(own) - order < needed or len(words) < needed:
                     continue
-                later, best = set(own[order:]), 0
+                later, best, naming = set(own[order:]), 0, self.naming.get(name, set())
                 near = words[max(0, at - span + 1) : at + span]
-                if len(later.intersection(near)) < needed:
+                if len(later.intersection(near)) < needed or not naming <= later.intersection(near):
                     continue
                 for start in range(max(1, len(near) - span + 1)):
-                    best = max(best, len(later.intersection(near[start : start + span])))
+                    held = later.intersection(near[start : start + span])
+                    if naming <= held:
+                        best = max(best, len(held))
                 if best >= needed:
                     yield name, at, best / len(own)
 
 
-def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8, naming: Mapping[str, str] = NAMING) -> DataFrame:
     """One row for each document: where the phrases stand, and which notices its windows hold.
 
     ``n_base`` counts the places where a phrase's words stand consecutively,
     ``first_word`` and ``last_word`` are the smallest and largest start (null
     without any). ``labels`` also has those of notices of which a window holds
-    at least ``threshold`` of the words; ``score`` is the largest share found,
+    at least ``threshold`` of the words and all its ``naming`` ones; ``score`` is the largest share found,
     1 for a phrase and 0 for nothing. A null text is an empty one, an empty
     table gives an empty result, and other columns are ignored.
 
@@ -106,7 +118,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         exact = Templates({phrase: phrase for phrase in phrases}, 1.0, counts)
-        loose = Templates(notices, threshold, counts)
+        loose = Templates(notices, threshold, counts, naming)
         rare = {*exact.index, *loose.index}
         split = {phrase: lower_words(phrase.encode()) for phrase in phrases}
         for frame in frames:

@@ -101,6 +101,21 @@ def test_license_places_equal_a_plain_search(docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_notices_of_other_licenses_are_told_apart(spark):
+    want = {
+        "Released under the BSD License": "",
+        "Released under the Apache License": "apache",
+        "Licensed under CC BY-SA 4.0": "",
+        "Licensed under CC BY 4.0": "",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc-notice",
+        "It is released under the MIT licence": "mit-notice",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc-permission",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit-conditions",
+    }
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in sorted(rows, key=lambda r: r["doc_id"])] == list(want.values())
+
+
 def test_repeated_passages_stay_once(docs, empty):
     rows = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(docs).collect()}
     assert len(rows) == len(TEXTS) and rows[0]["start"] == "clash"
