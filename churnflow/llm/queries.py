@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.llm.embeddings import near_vector_groups
+from churnflow.llm.fill_in_middle import fill_in_middle, restored_text
 from churnflow.llm.license_scan import scan_licenses
 from churnflow.llm.line_chunks import remove_repeated_chunks
 from churnflow.llm.mixing import mix
@@ -98,3 +99,21 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with surrogates for personal data. The key comes from SURROGATE_KEY, which production keeps secret."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def fill_in_middle_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample, as hashes of the new text and of the text rebuilt from it.
+
+    Half of the documents are rearranged, four of five of them suffix first.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    samples = fill_in_middle(docs, rate=50, suffix_first=80, seed=42)
+    return samples.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
