@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnflow.plans.storage import staged
+from churnflow.plans.storage import materialize, staged
 
 
 def _range_bounds(df: DataFrame, order_col: str, ranges: int) -> list[float]:
@@ -56,6 +56,26 @@ def add_sums_below(df: DataFrame, order_col: str, value_cols: list[str], ranges:
     )
 
 
+def with_rank(rows: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """``rows`` with their place from 1 in ``order``, without a task that sees them all.
+
+    Rows are dealt over tasks by ranges of ``order`` and sorted there. A row's
+    place is the number of rows in the ranges before its own, plus its place
+    within. The sorted rows are written once, so places never change; only one
+    small row for each range is added up. Rows that tie in the whole ``order``
+    get places next to each other; end it with a unique key to fix which.
+    """
+    shift = 1 << 33  # row ids count rows within a task from a multiple of this
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()), "ranked")
+    task = F.floor(F.col("_row") / F.lit(shift)).cast("int")
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy(task.alias("_task")).agg(F.count("*").alias("_n"))
+    starts = sizes.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    placed = stored.withColumn("_task", task).join(F.broadcast(starts), "_task")
+    return placed.select(*rows.columns, (F.col("_before") + F.pmod("_row", F.lit(shift)) + 1).alias(name))
+
+
 def _bracket(values: DataFrame, n: int, first: int, last: int, relative_error: float) -> tuple[float, float, int]:
     """Bounds [a, b] of column ``v`` holding the 0-based ranks ``first`` to ``last - 1``, and the count below a.
 
