@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnflow.llm.embeddings import near_vector_groups
 from churnflow.llm.fill_in_middle import fill_in_middle, restored_text
+from churnflow.llm.importance import resample
 from churnflow.llm.license_scan import scan_licenses
 from churnflow.llm.line_chunks import remove_repeated_chunks
 from churnflow.llm.mixing import mix
@@ -117,3 +118,9 @@ def fill_in_middle_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("text", 256).alias("output_sha256"),
         F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and its rank among the tenth that is drawn by it."""
+    docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return resample(docs, target, percent=10, least_words=20, seed=2024)
