@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnflow.llm.embeddings import near_vector_groups
 from churnflow.llm.fill_in_middle import fill_in_middle, restored_text
 from churnflow.llm.importance import resample
+from churnflow.llm.language import learn_languages
 from churnflow.llm.license_scan import scan_licenses
 from churnflow.llm.line_chunks import remove_repeated_chunks
 from churnflow.llm.mixing import mix
@@ -124,3 +125,11 @@ def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's weight towards the benchmark texts, and its rank among the tenth that is drawn by it."""
     docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return resample(docs, target, percent=10, least_words=20, seed=2024)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language. A fifth of the documents, by a hash of their id, is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = learn_languages(docs.where(~held_out), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return model.predict(docs).select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
