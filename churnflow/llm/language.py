@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnflow.functions.partitioning import spread
 from churnflow.plans.storage import materialize
 
 #: Pieces have 8 bytes at most, so that a piece fits a 64-bit number.
@@ -194,7 +195,7 @@ def learn_languages(docs: DataFrame, vocabulary_path: str, most: int = 1000, rou
         limits = docs.sparkSession.createDataFrame([(name, i, most / sizes[name]) for i, name in enumerate(languages)], "lang string, language int, share double")
         chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
         sample = labelled.join(F.broadcast(limits), "lang").where(chance < F.col("share")).select("language", "text")
-        words = materialize(_word_counts(sample), "words")
+        words = spread(materialize(_word_counts(sample), "words"))
         for _ in range(rounds):
             used = _expected(words, vocabulary, chances)
             chances = (1 - floor) * used / np.maximum(used.sum(axis=0), 1e-300) + floor / len(vocabulary)
