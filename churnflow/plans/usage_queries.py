@@ -238,6 +238,21 @@ def horizon_training_job(
     return result.select("train_users", "test_users", "positives", "auc", "accuracy")
 
 
+def fit_horizon_model(
+    spark: SparkSession,
+    tables_dir: str,
+    path: str,
+    cutoff: dt.datetime = HORIZON_CUTOFF,
+    horizon_days: int = HORIZON_DAYS,
+) -> None:
+    """Fit the horizon model on 'train' subscribers and save it with the roll-up as one artifact."""
+    log_rows = tables.usage_events(spark, tables_dir)
+    if not horizon_window_fits(log_rows, cutoff, horizon_days):
+        raise ValueError("the label window runs past the latest event; refusing to train")
+    horizon = features.horizon_features(cleaning.clean_log(log_rows), cutoff, horizon_days)
+    churn_model.save_artifact(churn_model.fit_artifact(features=horizon.filter(~splits.in_test_set())), path)
+
+
 def next_30_day_churn_scores(
     spark: SparkSession,
     tables_dir: str,
@@ -246,15 +261,8 @@ def next_30_day_churn_scores(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Fit the horizon model on 'train' subscribers, save it with the roll-up, score next month's log."""
-    log_rows = tables.usage_events(spark, tables_dir)
-    clean = cleaning.clean_log(log_rows)
-    if not horizon_window_fits(log_rows, cutoff, horizon_days):
-        raise ValueError("the label window runs past the latest event; refusing to train")
     base = work_dir(spark, "next-30-days")
-    horizon = features.horizon_features(clean, cutoff, horizon_days)
-    train = horizon.filter(~splits.in_test_set())
-    artifact = churn_model.fit_artifact(features=train)
-    churn_model.save_artifact(artifact, f"{base}/model")
+    fit_horizon_model(spark, tables_dir, f"{base}/model", cutoff, horizon_days)
     return score_and_write(spark, f"{base}/model", tables.scoring_events(spark, tables_dir), output_path or f"{base}/scores")
 
 

@@ -18,3 +18,8 @@ def usage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scoring_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's usage log, delivered without churn labels."""
     return read_table(spark, tables_dir, "scoring_events")
+
+
+def outcome_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled log of the month after ``scoring_events``: what became of the scored subscribers."""
+    return read_table(spark, tables_dir, "outcome_events")

@@ -31,7 +31,7 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-def duck_rows(tables_dir: str, sql: str, tables=("usage_events", "scoring_events", "events", "log_lines")):
+def duck_rows(tables_dir: str, sql: str, tables=("usage_events", "scoring_events", "outcome_events", "events", "log_lines")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
