@@ -6,43 +6,53 @@ position to the event-log schema (see ``churnflow.sources.landed_csv``).
 
 from __future__ import annotations
 
+import contextlib
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.functions.dates import utc_date
 from churnflow.operators import cleaning, features, quality
 from churnflow.plans import model as churn_model
+from churnflow.plans.storage import materialize
 from churnflow.sources import landed_csv
 from churnflow.sources.schema import EVENT_LOG_COLUMNS, TIME
 
 log = logging.getLogger(__name__)
 
 
-def ingest(spark: SparkSession, landing_root: str, log_count: bool = True) -> DataFrame:
-    """Read the landed files with the fixed schema, log the raw row count, clean the rows."""
+@contextlib.contextmanager
+def ingested(spark: SparkSession, landing_root: str) -> Iterator[DataFrame]:
+    """The landed files read with the fixed schema and cleaned, for one write within the block.
+
+    The raw rows are counted while that write reads them, and their number is
+    logged after it, so the text is read once.
+    """
+    counted = Observation()
     try:
-        raw = landed_csv.read_landed_csv(spark, landing_root)
-        if log_count:
-            log.info("Loaded %d raw rows from %s", raw.count(), landing_root)
+        raw = landed_csv.read_landed_csv(spark, landing_root).observe(counted, F.count(F.lit(1)).alias("rows"))
+        yield cleaning.clean_log(raw)
     except Exception:
         log.exception("Failed to read landed files under %s", landing_root)
         raise
-    return cleaning.clean_log(raw)
+    log.info("Loaded %d raw rows from %s", counted.get["rows"], landing_root)
 
 
 def ingest_clean_job(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Ingest job: read, count, clean, then print the cleaned schema and five rows."""
-    clean = ingest(spark, landing_root)
-    clean.printSchema()
-    clean.show(5, truncate=False)
-    return clean
+    """Ingest job: read, count and clean, then print the cleaned schema and five rows."""
+    with ingested(spark, landing_root) as clean:
+        stored = materialize(clean, "clean-log")
+    stored.printSchema()
+    stored.show(5, truncate=False)
+    return stored
 
 
 def feature_table(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Cleaned landed rows rolled up to one feature row per subscriber."""
-    return features.user_features(ingest(spark, landing_root))
+    """Cleaned landed rows rolled up to one feature row per subscriber, stored."""
+    with ingested(spark, landing_root) as clean:
+        return materialize(features.user_features(clean), "users")
 
 
 def feature_build_job(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -64,24 +74,20 @@ def csv_to_parquet_job(spark: SparkSession, landing_root: str, output_path: str)
     Rows are brought together by date before the write, so each date gets few
     files; dates with many rows are split among tasks.
     """
-    clean = ingest(spark, landing_root)
-    dated = clean.select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
-    dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(output_path)
+    with ingested(spark, landing_root) as clean:
+        dated = clean.select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
+        dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(output_path)
     return spark.read.parquet(output_path).select(*EVENT_LOG_COLUMNS, "event_date")
 
 
 def log_validation_job(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Files read, mismatched headers, malformed lines, then the log checks over the typed rows.
-
-    Two splittable scans: the typed CSV scan feeds the per-column checks, and
-    a line scan counts files, header mismatches and malformed lines.
-    """
-    checks = quality.unpivot_counts(
-        landed_csv.file_checks(landed_csv.read_landed_text(spark, landing_root)),
-        [("files", "*"), ("header_mismatch", "*"), ("malformed", "*")],
-    )
-    typed = landed_csv.read_landed_csv(spark, landing_root)
-    return checks.unionByName(quality.validate_log(typed))
+    """Files read, mismatched headers, malformed lines, then the log checks over the typed rows, all from one scan."""
+    lines = landed_csv.judged_lines(landed_csv.read_landed_lines(spark, landing_root))
+    of_files = [c.cast("bigint").alias(f"f{i}") for i, c in enumerate(landed_csv.file_check_aggregates())]
+    of_rows, labels = quality.validation_aggregates(lines, mask=F.col("line_no") > 1)
+    counts = lines.agg(*of_files, *of_rows)
+    renamed = counts.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(counts.columns)])
+    return quality.unpivot_counts(renamed, [("files", "*"), ("header_mismatch", "*"), ("malformed", "*"), *labels])
 
 
 def mock_log_generation_job(spark: SparkSession, output_path: str, rows: int = 50_000, seed: int = 42) -> DataFrame:

@@ -272,18 +272,18 @@ def streaming_csv_ingest(
     """Pick up landed CSV files, type and clean their rows, append them to a date-partitioned table.
 
     The file source records every file it has read in the checkpoint, so each
-    file is read once, also after a restart or when it lands again. Lines of
-    white space alone are passed over.
+    file is read once, also after a restart or when it lands again. Its lines
+    are told apart as in the batch jobs.
     """
-    raw = (
-        spark.readStream.schema("line string")
-        .options(**landed_csv.WHOLE_LINES)
+    files = (
+        spark.readStream.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", MAX_FILE_AGE)
-        .csv(landing_root)
+        .text(landing_root, wholetext=True)
     )
-    typed = landed_csv.parse_lines(raw).select(*landed_csv.typed_columns("raw_"))
+    lines = landed_csv.lines_of_files(files.select(F.lit(None).cast("string").alias("file"), "value"))
+    typed = landed_csv.data_lines(lines).select(*landed_csv.typed_columns("raw_"))
     clean = cleaning.clean_log(typed)
     dated = clean.select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
     writer = (

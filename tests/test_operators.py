@@ -223,8 +223,7 @@ def test_dirty_csv_binds_by_position(spark, scratch):
     assert (header.file, header.names_match, header.fields, header.data_lines) == ("landing/day/f.csv", False, 6, 6)
     assert landed_csv.checked_scan(files).count() == 0
     assert landed_csv.scan_drop_malformed(files).count() == 2
-    text = landed_csv.read_landed_text(spark, scratch)
-    assert tuple(landed_csv.file_checks(text).first()) == (1, 1, 4)
+    assert tuple(landed_csv.judged_lines(files).agg(*landed_csv.file_check_aggregates()).first()) == (1, 1, 4)
 
 
 def test_landed_file_names_are_relative_and_decoded(spark, scratch):
