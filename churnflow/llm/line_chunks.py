@@ -1,16 +1,24 @@
-"""Removal of passages that repeat across documents, found as runs of lines."""
+"""Removal of passages that repeat across documents, found as content-defined chunks of lines.
+
+A hash rolls over each two neighbouring lines. Where such a window stands in an
+earlier place too, its lines belong to a repeated chunk; the chunk's boundaries
+are where that begins and ends. So they depend on the lines alone and don't
+shift with what stands before them. Chunks go once the bytes were compared.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnflow.plans.storage import materialize
 
-#: Lines end after a line break or a sentence, so that prose stored as one long line has several.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+#: Lines end after a line break or a sentence, so that prose stored as one long line has several. Blank lines belong to the one before.
+LINE_END = r"(?<=\n)(?![ \t\r]*\n)|(?<=[.!?] )"
 #: A single line of more words than this is a passage of its own.
 LONG_LINE = 50
+#: Windows that hold more than one in so many of all places are dealt over as many tasks by document.
+FREQUENT = 500
 
 
 def with_chunks(docs: DataFrame, *others: str) -> DataFrame:
@@ -18,87 +26,110 @@ def with_chunks(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select("doc_id", "text", *others, F.split(F.coalesce("text", F.lit("")), LINE_END).alias("chunks"))
 
 
-def _lines_needed(i: Column, step: int, least: int) -> Column:
-    """How many lines from line ``i`` on, ahead or back, weigh ``least`` together; null if the text ends before."""
-    weights, total, few = F.col("weights"), F.get(F.col("weights"), i), F.when(F.get(F.col("weights"), i) >= least, 1)
-    for n in (2, 3):
-        total = total + F.get(weights, i + step * (n - 1))
-        few = few.when(total >= least, n)
-    far = 2 * least
-    rest = F.slice(weights, i + 1, F.lit(far)) if step > 0 else F.reverse(F.slice(weights, F.greatest(i + 2 - far, F.lit(1)), F.least(i + 1, F.lit(far))))
-    start = F.struct(F.lit(0).alias("weight"), F.lit(0).alias("n"))
-    summed = F.aggregate(
-        rest,
-        start,
-        lambda done, w: F.when(done["weight"] >= least, done).otherwise(F.struct((done["weight"] + w).alias("weight"), (done["n"] + 1).alias("n"))),
-        lambda done: F.when(done["weight"] >= least, done["n"]),
-    )
-    return few.otherwise(summed)
-
-
-def shortest_passages(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``hash``, ``doc_id``, ``start`` and ``size`` (in lines) of the shortest passages from each line on and up to each line.
-
-    Every longer passage is made up of these, wherever it stands. A line weighs
-    its characters, but less than a passage needs, so that it takes a second
-    one, unless it has over ``LONG_LINE`` words.
-
-    Arrays that a lambda reads are named twice, as Spark otherwise makes them
-    anew for each line. It does so for a plain explode too, so this one is outer.
-    """
-    plain = with_chunks(docs).select("doc_id", F.transform("chunks", lambda line: F.trim(line, F.lit(" \t\r\n"))).alias("plain"))
+def _plain(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.trim(line, F.lit(" \t\r\n")))
 
-    def weight(line: Column) -> Column:
-        long = (F.length(line) > 2 * LONG_LINE) & (F.size(F.split(line, r"\s+", LONG_LINE + 1)) > LONG_LINE)
-        return F.when(line == "", 0).when(long, least_chars).otherwise(F.least(F.length(line) + 1, F.lit(least_chars - 1)))
 
-    weighed = plain.withColumn("weights", F.transform("plain", weight))
-    sizes = weighed.select(
-        "doc_id",
-        "plain",
-        F.transform("weights", lambda _, i: _lines_needed(i, 1, least_chars)).alias("ahead"),
-        F.transform("weights", lambda _, i: _lines_needed(i, -1, least_chars)).alias("back"),
-    )
+def _is_long(line: Column) -> Column:
+    return (F.length(line) > 2 * LONG_LINE) & (F.size(F.split(line, r"\s+", LONG_LINE + 1)) > LONG_LINE)
+
 
-    def passage(start: Column, size: Column) -> Column:
-        digest = F.sha2(F.array_join(F.slice("plain", start + 1, size), "\n"), 256)
-        return F.struct(F.unhex(F.substr(digest, F.lit(1), F.lit(32))).alias("hash"), start.alias("start"), size.alias("size"))
+def rolling_hashes(docs: DataFrame) -> DataFrame:
+    """``hash``, ``doc_id``, ``start`` and ``size`` of each window: two neighbouring lines, or a long one."""
+    plain = with_chunks(docs).select("doc_id", _plain(F.col("chunks")).alias("plain"))
+    after = F.slice("plain", F.lit(2), F.greatest(F.size("plain") - 1, F.lit(0)))
+    two = F.zip_with("plain", after, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    hashed = plain.select("doc_id", two.alias("two"), F.transform("plain", lambda a: F.when(_is_long(a), F.xxhash64(a))).alias("one"))
 
-    ahead = F.transform("ahead", lambda n, i: F.when(n.isNotNull(), passage(i, n)))
-    back = F.transform("back", lambda n, i: F.when(F.get(F.col("ahead"), i - n + 1) != n, passage(i - n + 1, n)))
-    return sizes.select("doc_id", F.explode_outer(F.concat(ahead, back)).alias("one")).where("one is not null").select("one.hash", "doc_id", "one.start", "one.size")
+    def windows(hashes: str, size: int) -> Column:
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start"), F.lit(size).alias("size")))
+        return F.filter(placed, lambda w: w["hash"].isNotNull())
+
+    # A plain explode would make the arrays anew for each row, so this one is outer.
+    return hashed.select("doc_id", F.explode_outer(F.concat(windows("two", 2), windows("one", 1))).alias("w")).where("w is not null").select("w.hash", "doc_id", "w.start", "w.size")
+
+
+def repeated_windows(seen: DataFrame) -> DataFrame:
+    """All places of windows that stand in several, with ``begin``: the first line to go there, null where it stands first.
+
+    First is the smallest ``doc_id``, and there the smallest ``start``. Where a
+    window overlaps its own first place, that one stays whole.
+    """
+    counts = seen.groupBy("hash").agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc"))
+    repeated = materialize(counts.where("places > 1"), "repeated-hashes")
+    most = F.lit(max(1000, seen.count() // FREQUENT))
+    # At most FREQUENT windows can be so frequent, so these few are sent to every task.
+    frequent = repeated.where(F.col("places") > most).select("hash", F.lit(True).alias("frequent"))
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(FREQUENT))).otherwise(0).cast("int")
+    dealt = seen.join(F.broadcast(frequent), "hash", "left").withColumn("part", part).drop("frequent")
+    parts = F.when(F.col("places") > most, F.sequence(F.lit(0), F.lit(FREQUENT - 1))).otherwise(F.array(F.lit(0)))
+    found = dealt.join(repeated.select("hash", "first_doc", F.explode(parts).alias("part")), ["hash", "part"])
+
+    later = found.where("doc_id <> first_doc").withColumn("begin", F.col("start"))
+    first = F.min("start").over(Window.partitionBy("hash", "doc_id"))
+    own = found.where("doc_id = first_doc").withColumn("first", first)
+    own = own.withColumn("begin", F.when(F.col("start") > F.col("first"), F.greatest("start", F.col("first") + F.col("size")))).drop("first")
+    return later.unionByName(own).select("hash", "doc_id", "start", "size", "begin")
+
+
+def _with_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Stored ``docs`` with the places of repeated windows in each text."""
+    told = windows.groupBy("doc_id").agg(F.collect_set(F.struct("hash", "start", "size", "begin")).alias("windows"))
+    return materialize(docs.join(told, "doc_id", "left"), "windows")
+
+
+def _unlike(marked: DataFrame) -> DataFrame:
+    """Hashes of windows whose bytes aren't the same in all places."""
+    lines = with_chunks(marked.where("windows is not null"), "windows").select("windows", _plain(F.col("chunks")).alias("plain"))
+    line = lambda i: F.get(F.col("plain"), i)
+    window = lambda w: F.struct(w["hash"].alias("hash"), F.concat_ws("\n", line(w["start"]), F.when(w["size"] > 1, line(w["start"] + 1))).alias("bytes"))
+    places = lines.select(F.explode_outer(F.transform("windows", window)).alias("w")).select("w.*")
+    return places.groupBy("hash").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low <> high").select("hash")
 
 
 def remove_repeated_chunks(docs: DataFrame, least_chars: int = 60) -> DataFrame:
     """``docs`` with each passage kept only where it stands first, by ``doc_id`` and place.
 
-    A passage is a run of lines: two or more with ``least_chars`` characters
-    together, or one of over 50 words. Each repeated one goes from its first
-    line to its last. Shorter runs stay everywhere, as those repeat by chance.
+    A passage is a run of lines of which each two neighbours stood together
+    before: two lines or more with ``least_chars`` characters together, or one
+    of over 50 words. It goes from its first line to its last. Shorter runs
+    stay everywhere, as those repeat by chance.
 
     All columns stay; only ``text`` changes. Documents never go: a copy of
     another text keeps an empty one. White space around lines doesn't count.
-    Null texts stay null. Rows that repeat a ``doc_id`` with the same text are
-    treated alike. Passages are the same if 128 bits of their SHA-256 are.
+    Null texts and rows without ``doc_id`` stay as they are, an empty table stays empty. Rows that repeat a
+    ``doc_id`` with the same text are treated alike.
     """
-    seen = materialize(shortest_passages(docs.select("doc_id", "text"), least_chars), "passages")
-    place = F.struct("doc_id", "start")
-    firsts = seen.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("hash", "first")
-    # Where a passage overlaps its own first place, that one stays whole.
-    begin = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("start", F.col("first.start") + F.col("size"))).otherwise(F.col("start"))
-    repeats = seen.join(firsts, "hash").where(place > F.col("first")).select("doc_id", begin.alias("begin"), (F.col("start") + F.col("size") - 1).alias("end"))
-    told = repeats.where("begin <= end").groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("repeated"))
-
     columns = [c for c in docs.columns if c not in ("doc_id", "text")]
-    held = docs.select("doc_id", "text", F.struct(*columns).alias("others") if columns else F.lit(None).alias("others"))
-    joined = with_chunks(held.join(told, "doc_id", "left"), "others", "repeated")
-    gone = F.sort_array(F.array_distinct(F.flatten(F.transform("repeated", lambda r: F.sequence(r["begin"], r["end"])))))
-    # What stays lies between one line that goes and the next, or the text's end.
-    stops = joined.withColumn("stops", F.concat(gone, F.array(F.size("chunks"))))
-
-    def kept(stop: Column, i: Column) -> Column:
-        start = F.when(i > 0, F.get(F.col("stops"), i - 1) + 1).otherwise(0)
-        return F.array_join(F.slice("chunks", start + 1, stop - start), "")
-
-    text = F.when(F.col("stops").isNull(), F.col("text")).otherwise(F.array_join(F.transform("stops", kept), ""))
-    return stops.withColumn("text", text).select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
+    held = docs.select("doc_id", "text", F.struct(*columns).alias("others") if columns else F.lit(None).cast("string").alias("others"))
+    windows = repeated_windows(materialize(rolling_hashes(docs), "line-hashes"))
+    marked = _with_windows(held, windows)
+    unlike = materialize(_unlike(marked), "unlike")
+    if not unlike.isEmpty():
+        # Two different windows share a hash: both stay.
+        marked = _with_windows(held, windows.join(unlike, "hash", "left_anti"))
+
+    gone = F.transform(F.filter("windows", lambda w: w["begin"] < w["start"] + w["size"]), lambda w: F.sequence(w["begin"], w["start"] + w["size"] - 1))
+    lines = with_chunks(marked.where("windows is not null"), "others", "windows").withColumn("gone", F.sort_array(F.array_distinct(F.flatten(gone)))).drop("windows")
+
+    def weight(line: Column) -> Column:
+        """A line weighs its characters, but less than a passage needs, so that it takes a second one."""
+        text = F.trim(line, F.lit(" \t\r\n"))
+        return F.when(text == "", 0).when(_is_long(text), least_chars).otherwise(F.least(F.length(text) + 1, F.lit(least_chars - 1)))
+
+    def edges(step: int) -> Column:
+        return F.filter("gone", lambda x, i: F.coalesce(F.get(F.col("gone"), i + step) != x + step, F.lit(True)))
+
+    runs = lines.withColumns({"runs": F.arrays_zip(edges(-1).alias("a"), edges(1).alias("b")), "weights": F.transform("chunks", weight)})
+    heavy = F.filter("runs", lambda r: F.aggregate(F.slice("weights", r["a"] + 1, r["b"] - r["a"] + 1), F.lit(0), lambda n, w: n + w) >= least_chars)
+    # What stays lies between one run and the next, or the text's end.
+    last = F.size("chunks")
+    stays = runs.withColumn("heavy", F.concat(heavy, F.array(F.struct(last.alias("a"), last.alias("b"))))).drop("runs", "weights", "gone")
+
+    def kept(run: Column, i: Column) -> Column:
+        start = F.when(i > 0, F.get(F.col("heavy"), i - 1)["b"] + 1).otherwise(0)
+        return F.array_join(F.slice("chunks", start + 1, run["a"] - start), "")
+
+    changed = stays.withColumn("text", F.array_join(F.transform("heavy", kept), "")).select("doc_id", "text", "others")
+    rows = marked.where("windows is null").select("doc_id", "text", "others").unionByName(changed)
+    return rows.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
