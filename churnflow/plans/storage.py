@@ -29,16 +29,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/churnflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", codec: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint directory and continue from the written copy.
 
     Used before steps that read the same input several times (model fitting,
     metrics, exact quantiles), so an upstream scan and shuffle run once, a
     lost executor does not force them to run again, and later passes read a
-    compact columnar copy. One job computes and writes the data.
+    compact columnar copy. One job computes and writes the data. For large
+    texts the codec ``zstd`` saves disk.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=codec)
     return df.sparkSession.read.parquet(path)
 
 
