@@ -17,7 +17,7 @@ from churnflow.plans.storage import materialize
 LINE_END = r"(?<=\n)(?![ \t\r]*\n)|(?<=[.!?] )"
 #: A single line of more words than this is a passage of its own.
 LONG_LINE = 50
-#: Windows that hold more than one in so many of all places are dealt over as many tasks by document.
+#: A window with more than one in so many of all places is dealt over as many tasks by document.
 FREQUENT = 500
 
 
@@ -49,33 +49,48 @@ def rolling_hashes(docs: DataFrame) -> DataFrame:
     return hashed.select("doc_id", F.explode_outer(F.concat(windows("two", 2), windows("one", 1))).alias("w")).where("w is not null").select("w.hash", "doc_id", "w.start", "w.size")
 
 
-def repeated_windows(seen: DataFrame) -> DataFrame:
+def frequent_windows(docs: DataFrame, sampled: int = 20_000) -> DataFrame:
+    """Hashes that hold over one in ``FREQUENT`` of the places in a sample of the texts, so never more than that many.
+
+    They only tell how to deal work over tasks; results don't depend on them.
+    """
+    places = rolling_hashes(docs.sample(min(1.0, sampled / max(1, docs.count())), seed=1))
+    counts = materialize(places.groupBy("hash").agg(F.count("*").alias("places")), "sampled-windows")
+    total = counts.agg(F.sum("places")).first()[0] or 0
+    return counts.where(F.col("places") > total / FREQUENT).select("hash", F.lit(True).alias("frequent"))
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
     """All places of windows that stand in several, with ``begin``: the first line to go there, null where it stands first.
 
     First is the smallest ``doc_id``, and there the smallest ``start``. Where a
     window overlaps its own first place, that one stays whole.
+
+    Places of one hash meet in one task, except for frequent hashes: those are
+    dealt over many by document, and their first places are compared at the end.
     """
-    counts = seen.groupBy("hash").agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc"))
-    repeated = materialize(counts.where("places > 1"), "repeated-hashes")
-    most = F.lit(max(1000, seen.count() // FREQUENT))
-    # At most FREQUENT windows can be so frequent, so these few are sent to every task.
-    frequent = repeated.where(F.col("places") > most).select("hash", F.lit(True).alias("frequent"))
-    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(FREQUENT))).otherwise(0).cast("int")
-    dealt = seen.join(F.broadcast(frequent), "hash", "left").withColumn("part", part).drop("frequent")
-    parts = F.when(F.col("places") > most, F.sequence(F.lit(0), F.lit(FREQUENT - 1))).otherwise(F.array(F.lit(0)))
-    found = dealt.join(repeated.select("hash", "first_doc", F.explode(parts).alias("part")), ["hash", "part"])
-
-    later = found.where("doc_id <> first_doc").withColumn("begin", F.col("start"))
-    first = F.min("start").over(Window.partitionBy("hash", "doc_id"))
-    own = found.where("doc_id = first_doc").withColumn("first", first)
-    own = own.withColumn("begin", F.when(F.col("start") > F.col("first"), F.greatest("start", F.col("first") + F.col("size")))).drop("first")
-    return later.unionByName(own).select("hash", "doc_id", "start", "size", "begin")
+    seen = rolling_hashes(docs).where("doc_id is not null").join(F.broadcast(frequent_windows(docs)), "hash", "left")
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(FREQUENT)).cast("int"))
+    together = Window.partitionBy("hash", "part")
+    placed = seen.select("hash", part.alias("part"), "doc_id", "start", "size").select(
+        "*", F.count("*").over(together).alias("places"), F.min(F.struct("doc_id", "start")).over(together).alias("first")
+    )
+    found = materialize(placed.where("places > 1 or part is not null").drop("places"), "repeated-windows")
+    # One row for each frequent hash.
+    firsts = found.where("part is not null").groupBy("hash").agg(F.min("first").alias("first_of_all"))
+    first = F.coalesce("first_of_all", "first")
+    begin = (
+        F.when(F.struct("doc_id", "start") == first, None)
+        .when(F.col("doc_id") == first["doc_id"], F.greatest(F.col("start"), first["start"] + F.col("size")))
+        .otherwise(F.col("start"))
+    )
+    return found.join(F.broadcast(firsts), "hash", "left").select("hash", "doc_id", "start", "size", begin.alias("begin"))
 
 
 def _with_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Stored ``docs`` with the places of repeated windows in each text."""
     told = windows.groupBy("doc_id").agg(F.collect_set(F.struct("hash", "start", "size", "begin")).alias("windows"))
-    return materialize(docs.join(told, "doc_id", "left"), "windows")
+    return materialize(docs.join(told, "doc_id", "left"), "windows", codec="zstd")
 
 
 def _unlike(marked: DataFrame) -> DataFrame:
@@ -102,7 +117,7 @@ def remove_repeated_chunks(docs: DataFrame, least_chars: int = 60) -> DataFrame:
     """
     columns = [c for c in docs.columns if c not in ("doc_id", "text")]
     held = docs.select("doc_id", "text", F.struct(*columns).alias("others") if columns else F.lit(None).cast("string").alias("others"))
-    windows = repeated_windows(materialize(rolling_hashes(docs), "line-hashes"))
+    windows = repeated_windows(docs)
     marked = _with_windows(held, windows)
     unlike = materialize(_unlike(marked), "unlike")
     if not unlike.isEmpty():

@@ -47,9 +47,10 @@ def test_random_texts_equal_a_plain_version(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == plain_version(docs)
 
 
-def test_frequent_windows_are_dealt_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(line_chunks, "max", lambda *values: 3, raising=False)
+def test_dealing_frequent_windows_changes_nothing(spark, monkeypatch):
     docs = random_docs()
+    none = line_chunks.frequent_windows(spark.createDataFrame(docs, "doc_id long, text string")).where("false")
+    monkeypatch.setattr(line_chunks, "frequent_windows", lambda docs: none)
     got = line_chunks.remove_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {r["doc_id"]: r["text"] for r in got.collect()} == plain_version(docs)
 
