@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from churnflow.plans.storage import materialize
 
 #: Lines end after a line break or a sentence, so that prose stored as one long line has several. Blank lines belong to the one before.
-LINE_END = r"(?<=\n)(?![ \t\r]*\n)|(?<=[.!?] )"
+#: The first look behind is for speed alone.
+LINE_END = r"(?<=[\n ])(?:(?<=\n)(?![ \t\r]*\n)|(?<=[.!?] ))"
 #: A single line of more words than this is a passage of its own.
 LONG_LINE = 50
 #: A window with more than one in so many of all places is dealt over as many tasks by document.
@@ -49,7 +50,7 @@ def rolling_hashes(docs: DataFrame) -> DataFrame:
     return hashed.select("doc_id", F.explode_outer(F.concat(windows("two", 2), windows("one", 1))).alias("w")).where("w is not null").select("w.hash", "doc_id", "w.start", "w.size")
 
 
-def frequent_windows(docs: DataFrame, sampled: int = 20_000) -> DataFrame:
+def frequent_windows(docs: DataFrame, sampled: int = 5_000) -> DataFrame:
     """Hashes that hold over one in ``FREQUENT`` of the places in a sample of the texts, so never more than that many.
 
     They only tell how to deal work over tasks; results don't depend on them.
@@ -99,7 +100,7 @@ def _unlike(marked: DataFrame) -> DataFrame:
     line = lambda i: F.get(F.col("plain"), i)
     window = lambda w: F.struct(w["hash"].alias("hash"), F.concat_ws("\n", line(w["start"]), F.when(w["size"] > 1, line(w["start"] + 1))).alias("bytes"))
     places = lines.select(F.explode_outer(F.transform("windows", window)).alias("w")).select("w.*")
-    return places.groupBy("hash").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low <> high").select("hash")
+    return places.distinct().groupBy("hash").count().where("count > 1").select("hash")
 
 
 def remove_repeated_chunks(docs: DataFrame, least_chars: int = 60) -> DataFrame:
@@ -124,27 +125,28 @@ def remove_repeated_chunks(docs: DataFrame, least_chars: int = 60) -> DataFrame:
         # Two different windows share a hash: both stay.
         marked = _with_windows(held, windows.join(unlike, "hash", "left_anti"))
 
+    goes = F.coalesce(F.exists("windows", lambda w: w["begin"] < w["start"] + w["size"]), F.lit(False))
     gone = F.transform(F.filter("windows", lambda w: w["begin"] < w["start"] + w["size"]), lambda w: F.sequence(w["begin"], w["start"] + w["size"] - 1))
-    lines = with_chunks(marked.where("windows is not null"), "others", "windows").withColumn("gone", F.sort_array(F.array_distinct(F.flatten(gone)))).drop("windows")
+    numbers = marked.where(goes).select("doc_id", "text", "others", F.sort_array(F.array_distinct(F.flatten(gone))).alias("gone"))
 
     def weight(line: Column) -> Column:
         """A line weighs its characters, but less than a passage needs, so that it takes a second one."""
-        text = F.trim(line, F.lit(" \t\r\n"))
-        return F.when(text == "", 0).when(_is_long(text), least_chars).otherwise(F.least(F.length(text) + 1, F.lit(least_chars - 1)))
+        return F.when(line == "", 0).when(_is_long(line), least_chars).otherwise(F.least(F.length(line) + 1, F.lit(least_chars - 1)))
 
     def edges(step: int) -> Column:
         return F.filter("gone", lambda x, i: F.coalesce(F.get(F.col("gone"), i + step) != x + step, F.lit(True)))
 
-    runs = lines.withColumns({"runs": F.arrays_zip(edges(-1).alias("a"), edges(1).alias("b")), "weights": F.transform("chunks", weight)})
-    heavy = F.filter("runs", lambda r: F.aggregate(F.slice("weights", r["a"] + 1, r["b"] - r["a"] + 1), F.lit(0), lambda n, w: n + w) >= least_chars)
+    runs = with_chunks(numbers.withColumn("runs", F.arrays_zip(edges(-1).alias("a"), edges(1).alias("b"))), "others", "runs")
+    own = lambda r: _plain(F.slice("chunks", r["a"] + 1, r["b"] - r["a"] + 1))
+    heavy = F.filter("runs", lambda r: F.aggregate(own(r), F.lit(0), lambda n, line: n + weight(line)) >= least_chars)
     # What stays lies between one run and the next, or the text's end.
     last = F.size("chunks")
-    stays = runs.withColumn("heavy", F.concat(heavy, F.array(F.struct(last.alias("a"), last.alias("b"))))).drop("runs", "weights", "gone")
+    stays = runs.withColumn("heavy", F.concat(heavy, F.array(F.struct(last.alias("a"), last.alias("b"))))).drop("runs")
 
     def kept(run: Column, i: Column) -> Column:
         start = F.when(i > 0, F.get(F.col("heavy"), i - 1)["b"] + 1).otherwise(0)
         return F.array_join(F.slice("chunks", start + 1, run["a"] - start), "")
 
     changed = stays.withColumn("text", F.array_join(F.transform("heavy", kept), "")).select("doc_id", "text", "others")
-    rows = marked.where("windows is null").select("doc_id", "text", "others").unionByName(changed)
+    rows = marked.where(~goes).select("doc_id", "text", "others").unionByName(changed)
     return rows.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
