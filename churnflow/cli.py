@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from churnflow.operators import ranking
-from churnflow.plans import csv_jobs, usage_queries
+from churnflow.plans import csv_jobs, history_queries, outcome_queries, usage_queries
 from churnflow.plans import model as churn_model
 from churnflow.sources import tables
 from churnflow.streaming import jobs
@@ -53,10 +53,20 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("merge", help="merge new deliveries of the usage log into stored features; run it on a schedule")
     s.add_argument("tables_dir")
     s.add_argument("store")
+    s = sub.add_parser("curate", help="repair keys, drop repeated events and quarantine rows without a subscriber")
+    s.add_argument("tables_dir")
+    s.add_argument("output", help="gets the folders curated and quarantine")
+    s = sub.add_parser("snapshots", help="store weekly subscriber features with the churn label of the following 30 days")
+    s.add_argument("tables_dir")
+    s.add_argument("output")
+    s = sub.add_parser("retrain", help="fit a model on the latest labelled month and keep the better one")
+    s.add_argument("tables_dir")
+    s.add_argument("registry")
     s = sub.add_parser("compact", help="fold the updates written by stream-features or stream-score into a snapshot")
     s.add_argument("output")
     for name, help_text in [
         ("stream-ingest", "clean usage-log files as they land and append them to a table"),
+        ("stream-csv", "clean landed CSV files as they arrive and append them to a table partitioned by event date"),
         ("stream-features", "keep per-subscriber features current as usage-log files land"),
         ("stream-validate", "keep running validation counts as usage-log files land"),
     ]:
@@ -103,9 +113,15 @@ def main(argv: list[str] | None = None) -> None:
         ranking.high_value_at_risk(spark.read.parquet(args.scores), args.top).write.mode("overwrite").parquet(args.output)
     elif args.job == "merge":
         usage_queries.incremental_feature_merge_job(spark, args.tables_dir, args.store)
+    elif args.job == "curate":
+        history_queries.curated_log_job(spark, args.tables_dir, args.output)
+    elif args.job == "snapshots":
+        history_queries.feature_snapshots_job(spark, args.tables_dir, args.output)
+    elif args.job == "retrain":
+        outcome_queries.scheduled_retrain_job(spark, args.tables_dir, args.registry).show(truncate=False)
     elif args.job == "compact":
         jobs.compact_updates(spark, args.output)
-    elif args.job in ("stream-ingest", "stream-features", "stream-validate", "stream-score"):
+    elif args.job in ("stream-ingest", "stream-csv", "stream-features", "stream-validate", "stream-score"):
         _stream(spark, args)
     elif args.job == "generate":
         csv_jobs.mock_log_generation_job(spark, args.output, rows=args.rows, seed=args.seed)
@@ -114,6 +130,8 @@ def main(argv: list[str] | None = None) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job == "stream-ingest":
         query = jobs.streaming_ingest(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
+    elif args.job == "stream-csv":
+        query = jobs.streaming_csv_ingest(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
     elif args.job == "stream-features":
         query = jobs.streaming_user_features(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
     elif args.job == "stream-validate":
