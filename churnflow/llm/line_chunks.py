@@ -43,11 +43,11 @@ def rolling_hashes(docs: DataFrame) -> DataFrame:
     hashed = plain.select("doc_id", two.alias("two"), F.transform("plain", lambda a: F.when(_is_long(a), F.xxhash64(a))).alias("one"))
 
     def windows(hashes: str, size: int) -> Column:
-        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start"), F.lit(size).alias("size")))
-        return F.filter(placed, lambda w: w["hash"].isNotNull())
+        return F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start"), F.lit(size).alias("size")))
 
+    long_lines = F.filter(windows("one", 1), lambda w: w["hash"].isNotNull())
     # A plain explode would make the arrays anew for each row, so this one is outer.
-    return hashed.select("doc_id", F.explode_outer(F.concat(windows("two", 2), windows("one", 1))).alias("w")).where("w is not null").select("w.hash", "doc_id", "w.start", "w.size")
+    return hashed.select("doc_id", F.explode_outer(F.concat(windows("two", 2), long_lines)).alias("w")).where("w.hash is not null").select("w.hash", "doc_id", "w.start", "w.size")
 
 
 def frequent_windows(docs: DataFrame, sampled: int = 5_000) -> DataFrame:
