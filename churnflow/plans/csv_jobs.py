@@ -6,11 +6,9 @@ position to the event-log schema (see ``churnflow.sources.landed_csv``).
 
 from __future__ import annotations
 
-import contextlib
 import logging
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.functions.dates import utc_date
@@ -23,36 +21,32 @@ from churnflow.sources.schema import EVENT_LOG_COLUMNS, TIME
 log = logging.getLogger(__name__)
 
 
-@contextlib.contextmanager
-def ingested(spark: SparkSession, landing_root: str) -> Iterator[DataFrame]:
-    """The landed files read with the fixed schema and cleaned, for one write within the block.
+def ingest(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Read the landed files with the fixed schema, log the raw row count, clean the rows.
 
-    The raw rows are counted while that write reads them, and their number is
-    logged after it, so the text is read once.
+    The typed rows are stored first, so the text is read and parsed once,
+    however often a job reads them; their count comes with the stored files.
     """
-    counted = Observation()
     try:
-        raw = landed_csv.read_landed_csv(spark, landing_root).observe(counted, F.count(F.lit(1)).alias("rows"))
-        yield cleaning.clean_log(raw)
+        raw = materialize(landed_csv.read_landed_csv(spark, landing_root), "landed-rows")
     except Exception:
         log.exception("Failed to read landed files under %s", landing_root)
         raise
-    log.info("Loaded %d raw rows from %s", counted.get["rows"], landing_root)
+    log.info("Loaded %d raw rows from %s", raw.count(), landing_root)
+    return cleaning.clean_log(raw)
 
 
 def ingest_clean_job(spark: SparkSession, landing_root: str) -> DataFrame:
     """Ingest job: read, count and clean, then print the cleaned schema and five rows."""
-    with ingested(spark, landing_root) as clean:
-        stored = materialize(clean, "clean-log")
-    stored.printSchema()
-    stored.show(5, truncate=False)
-    return stored
+    clean = ingest(spark, landing_root)
+    clean.printSchema()
+    clean.show(5, truncate=False)
+    return clean
 
 
 def feature_table(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Cleaned landed rows rolled up to one feature row per subscriber, stored."""
-    with ingested(spark, landing_root) as clean:
-        return materialize(features.user_features(clean), "users")
+    """Cleaned landed rows rolled up to one feature row per subscriber."""
+    return features.user_features(ingest(spark, landing_root))
 
 
 def feature_build_job(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -74,9 +68,8 @@ def csv_to_parquet_job(spark: SparkSession, landing_root: str, output_path: str)
     Rows are brought together by date before the write, so each date gets few
     files; dates with many rows are split among tasks.
     """
-    with ingested(spark, landing_root) as clean:
-        dated = clean.select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
-        dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(output_path)
+    dated = ingest(spark, landing_root).select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
+    dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(output_path)
     return spark.read.parquet(output_path).select(*EVENT_LOG_COLUMNS, "event_date")
 
 
