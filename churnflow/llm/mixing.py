@@ -129,6 +129,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], whol
 
 
 def mixed_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], whole: str) -> DataFrame:
-    """``docs`` with each row as often as ``mix`` says."""
-    copies = mix(docs, labelled, weights, whole).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
-    return docs.join(copies, "doc_id")
+    """``docs`` with each row as often as ``mix`` says. Rows that share a ``doc_id`` are all taken as often as the most wanted one."""
+    copies = mix(docs, labelled, weights, whole).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    return docs.join(taken, "doc_id")

@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a homomorphic hash of the multiset of a text's paragraphs.
 
 Every paragraph is hashed to a wide vector of +1 and -1, and a fingerprint is
-the sum of its paragraphs' vectors modulo 2**16 in each lane. The order of the
+the sum of its paragraphs' vectors modulo 2**32 in each lane. The order of the
 paragraphs doesn't matter, adding or deleting one changes the fingerprint by
 its vector alone, and the angle between two fingerprints estimates how many
 paragraphs their texts share.
@@ -28,14 +28,14 @@ def paragraphs(text: str) -> list[str]:
 
 
 def fingerprint(parts: Iterable[str]) -> np.ndarray:
-    """The sum of the paragraphs' vectors as 16-bit lanes; all zero for no paragraphs."""
+    """The sum of the paragraphs' vectors as 32-bit lanes; all zero for no paragraphs."""
     total = np.zeros(LANES, np.int64)
     digests = [hashlib.blake2b(part.encode("utf-8", "surrogatepass"), digest_size=LANES // 8).digest() for part in parts]
     for at in range(0, len(digests), 65536):
         some = digests[at : at + 65536]
         bits = np.unpackbits(np.frombuffer(b"".join(some), np.uint8).reshape(len(some), -1), axis=1)
         total += 2 * bits.sum(axis=0, dtype=np.int64) - len(some)
-    return total.astype(np.int16)
+    return total.astype(np.int32)
 
 
 def insert(print_: np.ndarray, part: str) -> np.ndarray:
@@ -50,7 +50,7 @@ def delete(print_: np.ndarray, part: str) -> np.ndarray:
 
 def as_text(print_: np.ndarray) -> str:
     """The lanes as hexadecimal digits, each low byte first."""
-    return print_.astype("<i2").tobytes().hex()
+    return print_.astype("<i4").tobytes().hex()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

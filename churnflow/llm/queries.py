@@ -6,7 +6,9 @@ whole tables and returns one row for each document, piece or vector.
 
 from __future__ import annotations
 
+import logging
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from churnflow.llm.surrogates import replace_personal_data
 from churnflow.llm.toxicity import train_toxicity
 from churnflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SHARDS = 40
 #: A document counts as toxic from this probability on.
 TOXIC = 0.3
@@ -98,9 +102,15 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text with surrogates for personal data. The key comes from SURROGATE_KEY, which production keeps secret."""
+    """Every document's text with surrogates for personal data.
+
+    The key comes from SURROGATE_KEY, which production keeps secret. Without it, a random key serves this run alone.
+    """
+    key = os.environ.get("SURROGATE_KEY")
+    if not key:
+        log.warning("SURROGATE_KEY is not set: the surrogates of this run won't match those of others")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+    return replace_personal_data(docs, key or secrets.token_hex(32))
 
 
 def fill_in_middle_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ def test_shards_are_stable_and_slots_gapless(spark, docs, empty):
     assert 1300 < len(by_shard[2]) < 1700
     assert {r["grown_shard"] for r in rows if r["grown_shard"] != r["shard"]} == {3}
     assert sharding.shard_records(empty, "doc_id", [1.0]).count() == 0
+    assert "row_id" in sharding.shard_records(spark.range(3).selectExpr("id", "id as row_id"), "id", [1.0]).columns
 
 
 def test_multiset_hash_adds_up():
@@ -50,6 +51,11 @@ def test_multiset_hash_adds_up():
     assert not np.array_equal(whole, multiset_hash.fingerprint("abc"))
 
 
+def test_many_equal_paragraphs_count():
+    assert np.any(multiset_hash.fingerprint(["a"] * 65536))
+    assert not np.array_equal(multiset_hash.fingerprint(["a"] * 32768), multiset_hash.fingerprint(["b"] * 32768))
+
+
 def test_edited_texts(docs, empty):
     rows = {r["doc_id"]: r for r in multiset_hash.compare_with_edits(docs).collect()}
     order = [t or "" for t in reversed(TEXTS)]
@@ -155,16 +161,44 @@ def test_surrogates_keep_identity_and_format(spark, empty):
     # All names, numbers and keys are made up for the test.
     texts = ["Mr. Jon Doe, +1 (017) 555-7713, jon@mail.example.com", "mail JON@mail.example.com or 1 017 555 7713", "Frau Eva Muster 10.1.2.3", None, "clean text"]
     rows = {r["doc_id"]: r for r in surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
-    assert [rows[i]["replaced"] for i in range(5)] == [3, 2, 2, 0, 0]
+    assert [rows[i]["replaced"] for i in range(5)] == [4, 2, 3, 0, 0]
     assert rows[3]["text"] is None and rows[4]["text"] == "clean text"
     first, second = rows[0]["text"], rows[1]["text"]
     assert not re.search("Jon|Doe|7713|jon@|Eva|Muster|10.1.2.3", first + second + rows[2]["text"])
-    assert re.fullmatch(r"Mr \w+ \w+, \+\d \(\d{3}\) \d{3}-\d{4}, \w{3}@\w+\.example", first)
+    assert re.fullmatch(r"Mr\. \w+ \w+, \+\d \(\d{3}\) \d{3}-\d{4}, \w{3}@\w+\.example", first)
     assert re.search(r"\w+@\w+\.example", first)[0] == re.search(r"\w+@\w+\.example", second)[0]
     assert re.sub(r"\D", "", first) == re.sub(r"\D", "", second)
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+# Made-up texts, and what their surrogates look like. A group that recurs is the same person or number.
+PEOPLE = {
+    "Mr John Smith wrote. Smith said so.": r"Mr \w+ (\w+) wrote\. \1 said so\.",
+    "Mr Smith; Mr John Smith; John Smith": r"Mr (\w+); Mr (\w+) \1; \2 \1",
+    "Mr John Paul Smith's car": r"Mr [\w-]+ [\w-]+ \w+'s car",
+    "Mrs Anna-Maria Weber": r"Mrs [\w-]+ \w+",
+    "Mr O'Brien met Dr. Jane Roe and Mrs Jane Roe": r"Mr \w+ met Dr\. ([\w-]+) (\w+) and Mrs \1 \2",
+    "Herr Ludwig van Buren": r"Herr \w+ van \w+",
+    "Call 030.555.7712": r"Call \d{3}\.\d{3}\.\d{4}",
+    "Call (030) 555-7712 or 0305557712": r"Call \((\d{3})\) (\d{3})-(\d{4}) or \1\2\3",
+}
+PLAIN = ["born 1980-02-03", "on 03.02.1980 12:30", "1980-02-03 12:30", "in 1990-2000", "12 000 000 people", "1000000 rows", "1.234.567 units", "Smith said", "555 000 of 2019"]
+
+
+def test_people_stay_one_person_and_dates_stay(spark):
+    texts = [*PEOPLE, *PLAIN]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    rows = surrogates.replace_personal_data(docs, "key").collect()
+    assert len(rows) == 2 * len(texts)
+    for row in rows:
+        old = texts[row["doc_id"]]
+        if old in PLAIN:
+            assert row["text"] == old
+        else:
+            assert re.fullmatch(PEOPLE[old], row["text"]), (old, row["text"])
+            assert not re.search("John|Smith|Anna-Maria|Weber|Brien|Jane|Roe|Ludwig|Buren|7712", row["text"])
+
+
 def test_colliding_surrogates_get_another_turn(spark):
     entities = spark.range(300).selectExpr("'ip' as kind", "concat('1.2.', id div 250, '.', id % 250) as same").union(spark.range(60).selectExpr("'number' as kind", "cast(10 + id as string) as same"))
     rows = surrogates.distinct_surrogates(entities.where("kind = 'ip' or same < '40'"), "key").collect()
@@ -180,4 +214,6 @@ def test_rates_reach_the_targets(spark, empty):
     totals = np.sum([np.array(r["posterior"]) * r["tokens"] * r["rate"] for r in got], axis=0)
     assert len(got) == 302 and min(r["rate"] for r in got) >= 0
     assert np.allclose(totals / totals.sum(), [0.9, 0.1], atol=0.01)
+    twice = mixing.mixed_documents(docs.where("doc_id < 20").union(docs.where("doc_id < 20")), labelled, {"good": 1.0}, "good")
+    assert twice.count() == 40
     assert mixing.mix(empty, labelled, {"good": 0.9, "poor": 0.1}, "good").count() == 0
