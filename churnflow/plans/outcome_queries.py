@@ -17,10 +17,13 @@ from churnflow.functions.dates import utc_date
 from churnflow.functions.drift import distribution_distances
 from churnflow.functions.ordered import with_rank
 from churnflow.operators import cleaning, features, ranking, splits
+from churnflow.operators.label_audit import checked_labels
 from churnflow.plans import model as churn_model
 from churnflow.plans import usage_queries
+from churnflow.plans.calibration import calibrate
 from churnflow.plans.registry import ModelRegistry
 from churnflow.plans.storage import materialize, work_dir
+from churnflow.plans.tuning import TUNING_COLUMNS, tune_forest
 from churnflow.sources import tables
 from churnflow.sources.schema import CALLS, CHURN, FEATURE_COLUMNS, KEY, LABEL, TIME
 
@@ -97,6 +100,28 @@ def retrain(registry: ModelRegistry, users: DataFrame) -> DataFrame:
     return users.sparkSession.createDataFrame([(*rows[0], not better), (*rows[1], better)], RETRAIN_COLUMNS)
 
 
+def score_calibration_job(spark: SparkSession, tables_dir: str, calibration_path: str | None = None) -> DataFrame:
+    """The next-30-day scores with the chance of churn that the following month showed at each score."""
+    scores = usage_queries.next_30_day_churn_scores(spark, tables_dir)
+    scored = with_outcomes(scores, tables.outcome_events(spark, tables_dir)).select(KEY, "churn_probability", LABEL)
+    return calibrate(materialize(scored, "scored"), calibration_path or work_dir(spark, "calibration"))
+
+
+def churn_label_audit_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Each subscriber's churn label checked against all later events, written as a table."""
+    later = [tables.scoring_events(spark, tables_dir), tables.outcome_events(spark, tables_dir)]
+    path = path or work_dir(spark, "checked-labels")
+    checked_labels(tables.usage_events(spark, tables_dir), later).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def forest_tuning_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Nine forests for next-30-day churn compared by cross-validation; no rows when the label window runs past the data."""
+    if not usage_queries.horizon_window_fits(tables.usage_events(spark, tables_dir), usage_queries.HORIZON_CUTOFF, usage_queries.HORIZON_DAYS):
+        return spark.createDataFrame([], TUNING_COLUMNS)
+    return tune_forest(usage_queries.horizon_features(spark, tables_dir), model_path or work_dir(spark, "tuned-model"))
+
+
 RETRAIN_COLUMNS = "model string, test_users bigint, positives bigint, auc double, promoted boolean"
 
 
@@ -160,6 +185,18 @@ def revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Equivalent SQL (DuckDB dialect) over the stored tables, where the result doesn't depend on a fitted model.
 
+CHURN_LABEL_AUDIT_SQL = """
+WITH own AS (SELECT user_id, "timestamp" AS happened, churn_label IS NOT DISTINCT FROM 1 AS mark FROM usage_events),
+usable AS (SELECT * FROM own WHERE user_id IS NOT NULL AND happened <> TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+ends AS (
+  SELECT user_id, max(happened) AS last_event_at
+  FROM (SELECT user_id, happened FROM usable UNION ALL SELECT user_id, "timestamp" FROM scoring_events UNION ALL SELECT user_id, "timestamp" FROM outcome_events)
+  GROUP BY user_id)
+SELECT user_id, count_if(mark) AS marks, count_if(mark AND last_event_at > happened + INTERVAL 720 HOUR) AS wrong_marks, last_event_at,
+       CAST(count_if(mark AND last_event_at <= happened + INTERVAL 720 HOUR) > 0 AS INTEGER) AS checked_label
+FROM usable JOIN ends USING (user_id) GROUP BY user_id, last_event_at
+"""
+
 FEATURE_DRIFT_SQL = f"""
 WITH earlier AS ({usage_queries.HORIZON_FEATURES_SQL}),
 scored AS ({usage_queries.USER_FEATURES_SQL.replace("usage_events", "(SELECT *, NULL::INTEGER AS churn_label FROM scoring_events) AS log")}),

@@ -17,7 +17,7 @@ running query back.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from churnflow.functions.dates import utc_date
 from churnflow.operators import cleaning, features, quality
 from churnflow.plans import model as churn_model
 from churnflow.sources import landed_csv
-from churnflow.sources.schema import CHURN, EVENT_LOG_COLUMNS, KEY, TIME, USAGE_LOG_SCHEMA
+from churnflow.sources.schema import CALLS, CHURN, COMPLAINT, EVENT_LOG_COLUMNS, KEY, TIME, USAGE, USAGE_LOG_SCHEMA
 
 #: Files are read however old they are. By default Spark skips those much older than the newest, and forgets their names.
 MAX_FILE_AGE = "36500d"
@@ -190,6 +190,43 @@ def current_user_features(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def streaming_hourly_usage(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 8,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep events, call minutes, data volume and complaints per UTC hour, each event counted once however often it is delivered.
+
+    Rows are one event if they agree in all columns of the log but the delivery
+    time. There is no watermark, as a file may be delivered again at any time:
+    the state holds every event's columns, on disk. Infinite readings add
+    nothing. Events without a time form an hour of their own.
+    """
+    _use_rocksdb_state(spark)
+    log = read_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    events = cleaning.fill_measures(cleaning.drop_null_keys(log).select(*EVENT_LOG_COLUMNS).dropDuplicates())
+
+    def total(measure: str) -> Column:
+        value = F.col(measure).cast("double")
+        return F.sum(F.when(F.abs(value) == float("inf"), 0.0).otherwise(value))
+
+    hour = F.timestamp_seconds(F.floor(F.unix_micros(TIME) / 3_600_000_000) * 3600)
+    hourly = events.groupBy(hour.alias("hour_start")).agg(
+        F.count("*").alias("events"), total(CALLS).alias("call_minutes"), total(USAGE).alias("data_mb"), F.sum(COMPLAINT).alias("complaints")
+    )
+    writer = hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(_batch_writer(output_dir))
+    return _run(writer, processing_time)
+
+
+def current_hourly_usage(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest totals of every hour written by ``streaming_hourly_usage``."""
+    schema = "hour_start timestamp, events bigint, call_minutes double, data_mb double, complaints bigint"
+    return latest_per_key(spark, output_dir, "hour_start", schema)
+
+
 def streaming_validation(
     spark: SparkSession,
     source_dir: str,

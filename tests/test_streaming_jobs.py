@@ -110,3 +110,15 @@ def test_late_csv_files_are_read(spark, scratch):
         os.utime(f"{src}/{name}", (then, then))
         jobs.streaming_csv_ingest(spark, src, f"{scratch}/out", f"{scratch}/ck")
     assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_hourly_usage_counts_repeated_deliveries_once(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _deliver(spark, src, 0)
+    jobs.streaming_hourly_usage(spark, src, f"{scratch}/hours", f"{scratch}/ck-h", max_files_per_trigger=1)
+    _deliver(spark, src, 1)
+    _all(spark, [0]).coalesce(1).write.parquet(f"{src}/again")
+    jobs.streaming_hourly_usage(spark, src, f"{scratch}/hours", f"{scratch}/ck-h", max_files_per_trigger=1)
+    rows = {r["hour_start"] and r["hour_start"].astimezone(dt.timezone.utc): tuple(r)[1:] for r in jobs.current_hourly_usage(spark, f"{scratch}/hours").collect()}
+    hour = (4, 0.75, 12.0, 0)
+    assert rows == {T0: hour, T0 + dt.timedelta(days=1): hour, None: (2, 4.0, 0.0, 4)}
