@@ -62,12 +62,23 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("retrain", help="fit a model on the latest labelled month and keep the better one")
     s.add_argument("tables_dir")
     s.add_argument("registry")
-    s = sub.add_parser("compact", help="fold the updates written by stream-features or stream-score into a snapshot")
+    s = sub.add_parser("tune", help="choose the next-30-day forest's size and depth by cross-validation and save the best")
+    s.add_argument("tables_dir")
+    s.add_argument("artifact")
+    s = sub.add_parser("calibrate", help="save a calibration of the next-30-day scores, learned from the month that followed")
+    s.add_argument("tables_dir")
+    s.add_argument("calibration")
+    s = sub.add_parser("audit-labels", help="store churn labels checked against all later events")
+    s.add_argument("tables_dir")
+    s.add_argument("output")
+    s = sub.add_parser("compact", help="fold the updates written by stream-features, stream-hourly or stream-score into a snapshot")
     s.add_argument("output")
+    s.add_argument("--key", default="user_id", help="hour_start for stream-hourly")
     for name, help_text in [
         ("stream-ingest", "clean usage-log files as they land and append them to a table"),
         ("stream-csv", "clean landed CSV files as they arrive and append them to a table partitioned by event date"),
         ("stream-features", "keep per-subscriber features current as usage-log files land"),
+        ("stream-hourly", "keep usage per hour current as usage-log files land, each event counted once"),
         ("stream-validate", "keep running validation counts as usage-log files land"),
     ]:
         s = sub.add_parser(name, help=help_text)
@@ -120,8 +131,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "retrain":
         outcome_queries.scheduled_retrain_job(spark, args.tables_dir, args.registry).show(truncate=False)
     elif args.job == "compact":
-        jobs.compact_updates(spark, args.output)
-    elif args.job in ("stream-ingest", "stream-csv", "stream-features", "stream-validate", "stream-score"):
+        jobs.compact_updates(spark, args.output, args.key)
+    elif args.job == "tune":
+        outcome_queries.forest_tuning_job(spark, args.tables_dir, args.artifact).show(truncate=False)
+    elif args.job == "calibrate":
+        outcome_queries.score_calibration_job(spark, args.tables_dir, args.calibration).show(20, truncate=False)
+    elif args.job == "audit-labels":
+        outcome_queries.churn_label_audit_job(spark, args.tables_dir, args.output)
+    elif args.job in ("stream-ingest", "stream-csv", "stream-features", "stream-hourly", "stream-validate", "stream-score"):
         _stream(spark, args)
     elif args.job == "generate":
         csv_jobs.mock_log_generation_job(spark, args.output, rows=args.rows, seed=args.seed)
@@ -134,6 +151,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query = jobs.streaming_csv_ingest(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
     elif args.job == "stream-features":
         query = jobs.streaming_user_features(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
+    elif args.job == "stream-hourly":
+        query = jobs.streaming_hourly_usage(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
     elif args.job == "stream-validate":
         query = jobs.streaming_validation(spark, args.source, args.output, args.checkpoint, processing_time=args.every)
     else:

@@ -32,6 +32,19 @@ def test_next_30_days_scores_and_ranking(spark, scratch, data_dir):
     assert not os.path.exists(f"{scratch}/never")
 
 
+def test_checked_labels_and_hourly_usage(spark, scratch, data_dir):
+    from churnflow.streaming.jobs import current_hourly_usage
+
+    log = spark.read.parquet(f"{data_dir}/sf0.001/usage_events.parquet")
+    main(["audit-labels", f"{data_dir}/sf0.001", f"{scratch}/labels"])
+    assert spark.read.parquet(f"{scratch}/labels").count() > 0
+    log.repartition(1).write.parquet(f"{scratch}/in/d1")
+    main(["stream-hourly", f"{scratch}/in", f"{scratch}/hours", f"{scratch}/ck"])
+    main(["compact", f"{scratch}/hours", "--key", "hour_start"])
+    events = log.drop("received_at").where("user_id is not null").distinct().count()
+    assert sum(r["events"] for r in current_hourly_usage(spark, f"{scratch}/hours").collect()) == events
+
+
 def test_merge_again_leaves_the_stored_features_as_they_are(spark, scratch, data_dir):
     from churnflow.plans.incremental import stored_features
     from churnflow.plans.usage_queries import user_features
