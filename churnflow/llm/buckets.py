@@ -52,9 +52,12 @@ def whole_pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def pairs_in_pieces(piece: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows in the same piece, each once: first neighbours, then rows two apart, and so on."""
-    left, apart = np.arange(len(piece) - 1), 1
+def pairs_in_pieces(piece: np.ndarray, first: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows in the same piece, each once: first neighbours, then rows two apart, and so on.
+
+    With ``first``, a pair's earlier row must be one of these row numbers.
+    """
+    left, apart = np.arange(len(piece) - 1) if first is None else first, 1
     while len(left):
         left = left[left + apart < len(piece)]
         left = left[piece[left] == piece[left + apart]]
