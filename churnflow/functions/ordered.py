@@ -136,6 +136,22 @@ def _quantile_of(values: DataFrame, q: float, relative_error: float) -> float |
     return vlo + frac * (vhi - vlo)
 
 
+def lower_median(df: DataFrame, col: str, relative_error: float = 1e-4) -> float | None:
+    """The smallest value of ``col`` that at least half of the rows don't exceed. Nulls are ignored.
+
+    As in ``exact_quantile``, only different values near the middle are ordered.
+    """
+    with staged(df.select(F.col(col).cast("double").alias("v")).where("v IS NOT NULL"), "median") as values:
+        n = values.count()
+        if n == 0:
+            return None
+        rank = (n + 1) // 2
+        a, b, below = _bracket(values, n, rank - 1, rank, relative_error)
+        band = values.where((F.col("v") >= a) & (F.col("v") <= b)).groupBy("v").agg(F.count("*").alias("k"))
+        upto = band.select("v", (F.sum("k").over(Window.orderBy("v")) + F.lit(below)).alias("upto"))
+        return upto.where(F.col("upto") >= rank).agg(F.min("v")).first()[0]
+
+
 def kth_smallest_pair(df: DataFrame, value_col: str, tie_col: str, k: int, relative_error: float = 1e-4) -> tuple | None:
     """The ``k``-th smallest (1-based) pair (value, tie) in (value, tie) order, or None when k is out of range.
 

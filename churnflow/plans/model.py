@@ -107,6 +107,11 @@ def prediction_columns(predicted: DataFrame) -> DataFrame:
     )
 
 
+def with_churn_chance(stages: list, users: DataFrame, name: str) -> DataFrame:
+    """``users`` with the churn probability that fitted ``stages`` give as column ``name``, and nothing else they add."""
+    return PipelineModel(stages=stages).transform(users).select(*users.columns, vector_to_array("probability")[1].alias(name))
+
+
 def forest_predictions(features: DataFrame, seed: int = SEED, test_percent: int = 20) -> DataFrame:
     """Fit on the hash split's 'train' users and score its 'test' users.
 
