@@ -140,12 +140,21 @@ def latest_per_key(spark: SparkSession, output_dir: str, key: str = KEY, schema:
     return _newest(rows, key).drop("batch_id")
 
 
-def compact_updates(spark: SparkSession, output_dir: str, key: str = KEY) -> int:
+def compacted_updates(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest snapshot written by ``compact_updates``."""
+    snapshot, _ = _snapshot(spark, output_dir)
+    if snapshot is None:
+        raise FileNotFoundError(f"no snapshot of {output_dir}")
+    return snapshot.drop("batch_id")
+
+
+def compact_updates(spark: SparkSession, output_dir: str, key: str = KEY, rows_per_file: int = 1_000_000) -> int:
     """Fold every batch written so far into a snapshot of the newest row per key; returns its last batch id.
 
     Readers then skip the folded batch folders, so reading the current rows
     costs the number of keys plus recent updates, not every update ever made.
     Nothing is deleted; a snapshot counts once its ``_SUCCESS`` marker exists.
+    It has one file, and one more for every ``rows_per_file`` keys.
     """
     snapshot, upto = _snapshot(spark, output_dir)
     written = spark.read.parquet(output_dir)
@@ -154,7 +163,8 @@ def compact_updates(spark: SparkSession, output_dir: str, key: str = KEY) -> int
         return upto
     fresh = written.filter((F.col("batch_id") > upto) & (F.col("batch_id") <= last))
     rows = fresh if snapshot is None else snapshot.unionByName(fresh.select(*snapshot.columns))
-    _newest(rows, key).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}_snapshots/upto={last}")
+    files = 1 + rows.select(key).distinct().count() // rows_per_file
+    _newest(rows, key).coalesce(files).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}_snapshots/upto={last}")
     return last
 
 
