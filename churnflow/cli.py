@@ -17,7 +17,7 @@ from churnflow.operators import ranking
 from churnflow.plans import csv_jobs, history_queries, outcome_queries, usage_queries
 from churnflow.plans import model as churn_model
 from churnflow.sources import tables
-from churnflow.streaming import jobs
+from churnflow.streaming import compaction, jobs
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,6 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("compact", help="fold the updates written by stream-features, stream-hourly or stream-score into a snapshot")
     s.add_argument("output")
     s.add_argument("--key", default="user_id", help="hour_start for stream-hourly")
+    s = sub.add_parser("compact-log", help="rewrite the small files of a table written by stream-csv into few per date")
+    s.add_argument("output")
     for name, help_text in [
         ("stream-ingest", "clean usage-log files as they land and append them to a table"),
         ("stream-csv", "clean landed CSV files as they arrive and append them to a table partitioned by event date"),
@@ -132,6 +134,8 @@ def main(argv: list[str] | None = None) -> None:
         outcome_queries.scheduled_retrain_job(spark, args.tables_dir, args.registry).show(truncate=False)
     elif args.job == "compact":
         jobs.compact_updates(spark, args.output, args.key)
+    elif args.job == "compact-log":
+        compaction.compact_log(spark, args.output)
     elif args.job == "tune":
         outcome_queries.forest_tuning_job(spark, args.tables_dir, args.artifact).show(truncate=False)
     elif args.job == "calibrate":
