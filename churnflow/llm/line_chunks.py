@@ -8,6 +8,9 @@ shift with what stands before them. Chunks go once the bytes were compared.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +35,10 @@ def _plain(lines: Column) -> Column:
 
 
 def _is_long(line: Column) -> Column:
-    return (F.length(line) > 2 * LONG_LINE) & (F.size(F.split(line, r"\s+", LONG_LINE + 1)) > LONG_LINE)
+    """Whether a line has more than ``LONG_LINE`` words. They are counted only where there is white space enough for them."""
+    spaces = F.octet_length(F.substring_index(line, " ", LONG_LINE)) < F.octet_length(line)
+    others = functools.reduce(operator.or_, [line.contains(c) for c in "\t\r\n\f\v"])
+    return (F.octet_length(line) > 2 * LONG_LINE) & (spaces | others) & (F.size(F.split(line, r"\s+", LONG_LINE + 1)) > LONG_LINE)
 
 
 def rolling_hashes(docs: DataFrame) -> DataFrame:

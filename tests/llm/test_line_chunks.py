@@ -74,3 +74,9 @@ def test_odd_rows_and_clashing_names(spark, columns):
     assert sorted(((r["doc_id"] or 0, r["text"], *tuple(r)[2:]) for r in got.collect()), key=str) == sorted(
         [(0, text, *rest), (1, text, *rest), (1, text, *rest), (2, "", *rest), (3, None, *rest)], key=str
     )
+
+
+def test_long_lines_have_over_fifty_words_whatever_parts_them(spark):
+    lines = [part.join(["w" * size] * n) for part in (" ", "\t", "  ", " \f", "\r\n") for n in (1, 49, 50, 51, 52) for size in (1, 3, 40)]
+    got = spark.createDataFrame([(line,) for line in lines], "line string").select("line", line_chunks._is_long(F.col("line")).alias("long")).collect()
+    assert all(r["long"] == (len(r["line"].split()) > 50) for r in got) and len(got) == len(lines)
