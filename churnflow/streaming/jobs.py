@@ -8,8 +8,8 @@ writers overwrite the folder of their batch id, so a replayed batch
 replaces what it wrote before.
 
 Jobs run with ``availableNow`` by default: every file present at start is
-processed, in micro-batches of ``max_files_per_trigger`` files, and the job
-stops. A scheduler calls them again as new files land; a long-running
+processed, in micro-batches of ``max_files_per_trigger`` files (of
+``BYTES_PER_BATCH`` for CSV files, which are many and small), and the job stops. A scheduler calls them again as new files land; a long-running
 deployment passes ``processing_time`` (for example "1 minute") and gets the
 running query back.
 """
@@ -30,6 +30,8 @@ from churnflow.sources.schema import CALLS, CHURN, COMPLAINT, EVENT_LOG_COLUMNS,
 
 #: Files are read however old they are. By default Spark skips those much older than the newest, and forgets their names.
 MAX_FILE_AGE = "36500d"
+#: A micro-batch costs about the same however little it reads, so small files are taken together up to this size.
+BYTES_PER_BATCH = 1024**3
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -313,19 +315,22 @@ def streaming_csv_ingest(
     output_dir: str,
     checkpoint_dir: str,
     glob: str = "*.csv",
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Pick up landed CSV files, type and clean their rows, append them to a date-partitioned table.
 
     The file source records every file it has read in the checkpoint, so each
     file is read once, also after a restart or when it lands again. Its lines
-    are told apart as in the batch jobs.
+    are told apart as in the batch jobs. A micro-batch takes ``BYTES_PER_BATCH``
+    of files, or ``max_files_per_trigger`` files if given, and adds one file to
+    each date that it has rows for.
     """
+    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     files = (
         spark.readStream.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("maxFileAge", MAX_FILE_AGE)
         .text(landing_root, wholetext=True)
     )
@@ -334,7 +339,8 @@ def streaming_csv_ingest(
     clean = cleaning.clean_log(typed)
     dated = clean.select(*EVENT_LOG_COLUMNS, utc_date(F.col(TIME)).alias("event_date"))
     writer = (
-        dated.writeStream.format("parquet")
+        dated.repartition("event_date")
+        .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("event_date")
         .option("checkpointLocation", checkpoint_dir)

@@ -112,6 +112,19 @@ def test_late_csv_files_are_read(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 2
 
 
+def test_many_small_csv_files_share_a_batch(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    for i in range(40):
+        with open(f"{src}/{i}.csv", "w") as f:
+            f.write("user_id,timestamp,call_duration_mins,data_usage_mb,complaint_flag,churn_label\n")
+            f.writelines(f"USER_{i},2026-03-0{day} 10:00:00,1,2,0,0\n" for day in (1, 2))
+    jobs.streaming_csv_ingest(spark, src, f"{scratch}/out", f"{scratch}/ck")
+    table = spark.read.parquet(f"{scratch}/out")
+    assert table.distinct().count() == table.count() == 80
+    assert len(table.inputFiles()) == 2  # one for each date
+
+
 def test_hourly_usage_counts_repeated_deliveries_once(spark, scratch):
     src = os.path.join(scratch, "in")
     _deliver(spark, src, 0)
