@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def meet_in_buckets(rows: DataFrame, bucket: str, member: str, most: int = 2048, needed: str | None = None) -> DataFrame:
+def meet_in_buckets(rows: DataFrame, bucket: str, member: str, most: int = 2048) -> DataFrame:
     """Bring the rows of each ``bucket`` (a long) together, sorted by a new column ``piece``.
 
-    Buckets of one row are left out: nothing meets there. With ``needed``, a
-    boolean column, so are those where it is true for no row. A bucket of over
+    Buckets of one row are left out: nothing meets there. A bucket of over
     ``most`` rows is dealt into parts by ``member``, and every two of its parts
     meet in a piece of their own, so any two rows of a bucket meet while no
     piece grows with its bucket. ``part`` is a row's own part and ``other`` the
     one that it meets.
     """
-    counts = rows.groupBy(bucket).agg(F.count("*").alias("count"), F.max(needed or F.lit(True)).alias("needed"))
-    sizes = counts.where("count > 1 and needed").select(F.col(bucket).alias("of"), F.ceil(F.col("count") / most).cast("int").alias("parts"))
+    counts = rows.groupBy(bucket).agg(F.count("*").alias("count"))
+    sizes = counts.where("count > 1").select(F.col(bucket).alias("of"), F.ceil(F.col("count") / most).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64(member), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (
@@ -52,12 +51,9 @@ def whole_pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def pairs_in_pieces(piece: np.ndarray, first: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows in the same piece, each once: first neighbours, then rows two apart, and so on.
-
-    With ``first``, a pair's earlier row must be one of these row numbers.
-    """
-    left, apart = np.arange(len(piece) - 1) if first is None else first, 1
+def pairs_in_pieces(piece: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows in the same piece, each once: first neighbours, then rows two apart, and so on."""
+    left, apart = np.arange(len(piece) - 1), 1
     while len(left):
         left = left[left + apart < len(piece)]
         left = left[piece[left] == piece[left + apart]]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,94 +10,52 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.llm.buckets import Forest, meet_in_buckets, pairs_in_pieces, whole_pieces
+from churnflow.llm.buckets import Forest, whole_pieces
 from churnflow.llm.components import connected_components
 from churnflow.plans.storage import materialize
 
-
-class Blocks:
-    """Rotated unit vectors in blocks, and the cells in which near ones meet.
-
-    If two vectors' squared distance is within a budget, then in at least one
-    block it is within that block's share of it. A block's cells are given by
-    its coordinates' signs; each vector lives in one. Where near vectors differ
-    in signs, the coordinates are close to zero. So each vector also visits the
-    cells behind any of its coordinates whose squares add up to ``reach`` times
-    the block's budget at most. A pair meets where one of the two lives.
-    """
-
-    def __init__(self, dimension: int, nodes: int, similarity: float, reach: float = 0.08, seed: int = 11):
-        # As many signs in a cell as keep cells small, for this number of vectors.
-        blocks = max(1, min(dimension, round(dimension / min(60, max(16, math.log2(max(nodes, 1)))))))
-        self.rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimension, dimension)))[0]
-        cuts = [dimension * i // blocks for i in range(blocks + 1)]
-        self.slices = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
-        self.similarity = similarity
-        self.budgets = [(2 - 2 * similarity) * (s.stop - s.start) / dimension for s in self.slices]
-        self.reaches = [budget * reach / blocks for budget in self.budgets]
-
-    def turned(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unit vectors in double precision, as given and rotated."""
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        return unit, np.round(unit @ self.rotation, 10)  # the last digits vary with the number of rows
-
-    def _signs(self, rotated: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's signs as one number, and the coordinates' bits in it."""
-        part = rotated[:, self.slices[block]]
-        bits = np.uint64(1) << np.arange(part.shape[1], dtype=np.uint64)
-        return ((part > 0) * bits).sum(axis=1, dtype=np.uint64), bits
-
-    def cells(self, rotated: np.ndarray) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
-        """Block, whether rows live there, the rows' numbers and their cells."""
-        for block, own in enumerate(self.slices):
-            signs, bits = self._signs(rotated, block)
-            squares = rotated[:, own] ** 2
-            rows, cost, last, flipped = np.arange(len(signs)), np.zeros(len(signs)), np.full(len(signs), -1), np.zeros_like(signs)
-            yield block, True, rows, signs
-            # Each turn flips one more sign, of a later coordinate, while the cost allows.
-            while len(rows):
-                more, at = np.nonzero((cost[:, None] + squares[rows] <= self.reaches[block]) & (np.arange(len(bits)) > last[:, None]))
-                cost, flipped, rows, last = cost[more] + squares[rows[more], at], flipped[more] | bits[at], rows[more], at
-                yield block, False, rows, signs[rows] ^ flipped
-
-    def homes(self, rotated: np.ndarray) -> list[np.ndarray]:
-        """The cell in which each row lives, for every block."""
-        return [self._signs(rotated, block)[0] for block in range(len(self.slices))]
-
-    def found_first(self, rotated: np.ndarray, homes: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first block in which each pair meets within the block's budget, -1 for none, and the cell; of two the smaller."""
-        block_of, cell_of = np.full(len(left), -1), np.zeros(len(left), np.uint64)
-        for block in reversed(range(len(self.slices))):
-            part, reach = rotated[:, self.slices[block]], self.reaches[block]
-            near = ((part[left] - part[right]) ** 2).sum(axis=1) <= self.budgets[block] + 1e-12
-            signs = homes[block]
-            apart = (part[left] > 0) != (part[right] > 0)
-            from_left, from_right = (_cost(part[side] ** 2 * apart) <= reach for side in (left, right))
-            none = np.uint64(2**64 - 1)
-            cell = np.minimum(np.where(from_left, signs[right], none), np.where(from_right, signs[left], none))
-            meets = near & (from_left | from_right)
-            block_of[meets], cell_of[meets] = block, cell[meets]
-        return block_of, cell_of
-
-
-def _cost(squares: np.ndarray) -> np.ndarray:
-    """Row sums, added up one coordinate after the other as ``cells`` does, so that both get the same last digits."""
-    return np.cumsum(squares, axis=1)[:, -1]
+#: Vectors are dealt into so many parts at least, and into more where a part would exceed ``PART_ROWS``.
+PARTS, PART_ROWS = 16, 16_384
+#: Pairs looked at in one step: distances in a block, and cosines.
+DISTANCES, COSINES = 2_000_000, 16_384
 
 
 @functools.lru_cache(maxsize=4)
-def blocks_for(dimension: int, nodes: int, similarity: float) -> Blocks:
-    return Blocks(dimension, nodes, similarity)
+def _rotation(dimension: int) -> np.ndarray:
+    """A random rotation, which spreads the vectors' differences evenly over the blocks."""
+    return np.linalg.qr(np.random.default_rng(11).standard_normal((dimension, dimension)))[0].astype(np.float32)
 
 
-def _placed(frame: pd.DataFrame, space: Blocks) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
-    return space.cells(space.turned(_matrix(frame))[1])
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in double precision, scaled to length one."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _matrix(frame: pd.DataFrame) -> np.ndarray:
-    """The rows' vectors, which travel as the bytes of 32-bit numbers."""
-    return np.frombuffer(b"".join(frame["vector"]), np.float32).reshape(len(frame), -1).astype(np.float64)
+def near_pairs(left: np.ndarray, right: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs of unit vectors with a cosine of at least ``similarity``, some at a time.
+
+    The squared distance of such a pair is at most 2 - 2 * similarity, so in at
+    least one block it is within that block's share. A range join of each block
+    finds these pairs, and then their cosines decide.
+    """
+    dimension = left.shape[1]
+    rotated = [unit.astype(np.float32) @ _rotation(dimension) for unit in (left, right)]
+    joins = []
+    for own in np.array_split(np.arange(dimension), max(1, min(4, dimension // 32))):
+        a, b = (side[:, own] for side in rotated)
+        half_a, half_b = ((side**2).sum(axis=1, keepdims=True) / 2 for side in (a, b))
+        # The product of these rows is minus half the squared distance. Single precision gets some room.
+        a, b = np.hstack([a, -half_a, np.ones_like(half_a)]), np.hstack([b, np.ones_like(half_b), -half_b])
+        joins.append((a, b.T, (similarity - 1) * len(own) / dimension - 1e-5))
+    step = max(1, DISTANCES // max(1, len(right)))
+    for start in range(0, len(left), step):
+        within = functools.reduce(np.logical_or, (a[start : start + step] @ b >= least for a, b, least in joins))
+        rows, others = np.divmod(np.flatnonzero(within), len(right))
+        for i in range(0, len(rows), COSINES):
+            row, other = rows[i : i + COSINES] + start, others[i : i + COSINES]
+            near = np.einsum("ij,ij->i", left[row], right[other]) >= similarity
+            yield row[near], other[near]
 
 
 def near_vector_groups(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
@@ -112,32 +69,30 @@ def near_vector_groups(vectors: DataFrame, similarity: float = 0.95) -> DataFram
     lengths don't link. Other columns are ignored; an empty table gives an empty
     result.
 
-    Equal vectors are one node. Nodes meet in the cells of ``Blocks``. A pair
-    counts where it meets first, and only after its cosine was verified. No
-    unlike pair is linked. Of pairs just above ``similarity`` 0.95 about one in
-    fifty is missed, those whose signs differ too much in every block; of closer
-    ones far fewer.
+    Equal vectors are one node. Nodes are dealt into parts, and every two parts
+    meet in one piece, where ``near_pairs`` finds all links between them. No
+    link is missed. The work grows with the square of the number of different
+    vectors; a piece's memory doesn't grow.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     nodes = materialize(rows.where(good).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     number = nodes.count()
 
-    def cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in frames:
-            for length, frame in whole.groupby(whole["embedding"].str.len()):
-                frame = frame.assign(length=length, vector=[np.asarray(v, np.float32).tobytes() for v in frame["embedding"]]).drop(columns="embedding")
-                for block, home, some, cell in _placed(frame, blocks_for(length, number, similarity)):
-                    yield frame.iloc[some].assign(block=block, home=home, signs=cell.astype(np.int64))
+    parts = max(PARTS, -(-number // PART_ROWS))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in whole_pieces(frames):
-            for length, frame in whole.groupby("length"):
-                yield _links(frame, blocks_for(length, number, similarity))
+            for _, piece in whole.groupby("piece"):
+                yield _links(piece, similarity)
 
-    met = nodes.mapInPandas(cells, "id long, copies long, length int, vector binary, block int, home boolean, signs long")
-    pairs = meet_in_buckets(met.withColumn("cell", F.xxhash64("length", "block", "signs")), "cell", "id", needed="home")
-    found = materialize(pairs.select("piece", "part", "other", "id", "copies", "length", "vector", "block", "home", "signs").mapInPandas(compare, "a long, b long, links long"), "links")
+    met = (
+        nodes.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .withColumn("piece", (F.size("embedding") * F.lit(parts).cast("long") + F.least("part", "other")) * parts + F.greatest("part", "other"))
+    )
+    pairs = met.select("piece", "part", "other", "id", "copies", "embedding").repartition("piece").sortWithinPartitions("piece")
+    found = materialize(pairs.mapInPandas(compare, "a long, b long, links long"), "links")
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
     reached = connected_components(found)
     groups = (
@@ -152,27 +107,20 @@ def near_vector_groups(vectors: DataFrame, similarity: float = 0.95) -> DataFram
     )
 
 
-def _links(frame: pd.DataFrame, space: Blocks) -> pd.DataFrame:
-    """For each vector with links found first in these pieces their number, and a vector of its group."""
-    # Only pairs with a resident of the cell count, so residents come first and are paired with all later rows.
-    frame = frame.iloc[np.lexsort((~frame["home"].to_numpy(), frame["piece"].to_numpy()))]
-    unit, rotated = space.turned(_matrix(frame))
-    ids, copies, home = frame["id"].to_numpy(), frame["copies"].to_numpy(), frame["home"].to_numpy()
-    here, cell, part, other = frame["block"].to_numpy(), frame["signs"].to_numpy().astype(np.uint64), frame["part"].to_numpy(), frame["other"].to_numpy()
-    homes, forest, links = space.homes(rotated), Forest(len(frame)), np.zeros(len(frame), np.int64)
-    for left, right in pairs_in_pieces(frame["piece"].to_numpy(), np.flatnonzero(home)):
-        # Where parts of a large cell meet, pairs within one part belong to the piece of that part alone.
-        own = ((part[left] != part[right]) | (other[left] == part[left])) & (ids[left] != ids[right])
-        left, right = left[own], right[own]
-        near = np.einsum("ij,ij->i", unit[left], unit[right]) >= space.similarity
-        left, right = left[near], right[near]
-        if not len(left):
-            continue
-        block, first = space.found_first(rotated, homes, left, right)
-        first = (block == here[left]) & (first == cell[left])
-        left, right = left[first], right[first]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        forest.join(left, right)
+def _links(piece: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """For each vector with links in a piece their number, and a vector of its group."""
+    ids, copies, part = (piece[c].to_numpy() for c in ("id", "copies", "part"))
+    unit = _unit(np.stack(piece["embedding"]).astype(np.float64))
+    itself = part[0] == piece["other"].iat[0]
+    left = np.flatnonzero(part == part.min())
+    right = left if itself else np.flatnonzero(part != part.min())
+    forest, links = Forest(len(piece)), np.zeros(len(piece), np.int64)
+    for a, b in near_pairs(unit[left], unit[right], similarity):
+        a, b = left[a], right[b]
+        if itself:
+            a, b = a[a < b], b[a < b]
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        forest.join(a, b)
     has = np.flatnonzero(links)
     return pd.DataFrame({"a": ids[has], "b": ids[forest.root[has]], "links": links[has]})

@@ -25,6 +25,21 @@ def test_most_pairs_just_above_the_threshold_are_found(spark, dimension):
     assert found >= 0.95 * 400 and max(r["n_links"] for r in got) == 1
 
 
+@pytest.mark.parametrize("dimension", [3, 64, 128])
+def test_no_pair_at_the_threshold_is_missed(spark, dimension):
+    draw = np.random.default_rng(dimension)
+    x, z = draw.standard_normal((2, 1500, dimension))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    z -= (z * x).sum(axis=1, keepdims=True) * x
+    z /= np.linalg.norm(z, axis=1, keepdims=True)
+    vectors = np.array([*x, *(0.95001 * x + np.sqrt(1 - 0.95001**2) * z)], np.float32)
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = sorted(near_vector_groups(rows_of(spark, vectors)).collect())
+    assert links.min() >= 1 and [r["n_links"] for r in got] == links.tolist()
+
+
 def test_groups_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((12, 64))
