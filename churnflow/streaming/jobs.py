@@ -42,6 +42,13 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_STATE_STORE)
 
 
+def _list_files_in_few_tasks(spark: SparkSession) -> None:
+    """Look up a batch's files in one task per core. By default each file gets its own, up to 10,000, which takes longer than the lookup."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) in (None, ""):
+        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+
+
 def read_log_stream(
     spark: SparkSession, source_dir: str, schema: StructType = USAGE_LOG_SCHEMA, max_files_per_trigger: int = 8
 ) -> DataFrame:
@@ -326,6 +333,7 @@ def streaming_csv_ingest(
     of files, or ``max_files_per_trigger`` files if given, and adds one file to
     each date that it has rows for.
     """
+    _list_files_in_few_tasks(spark)
     limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     files = (
         spark.readStream.option("recursiveFileLookup", True)

@@ -125,6 +125,19 @@ def test_many_small_csv_files_share_a_batch(spark, scratch):
     assert len(table.inputFiles()) == 2  # one for each date
 
 
+def test_many_csv_files_are_looked_up_in_few_tasks(spark, scratch):
+    files = 4 * spark.sparkContext.defaultParallelism + 40
+    os.makedirs(f"{scratch}/in")
+    for i in range(files):
+        with open(f"{scratch}/in/{i}.csv", "w") as f:
+            f.write(f"header\nU{i},2026-03-01 10:00:00,1,2,0,0")
+    query = jobs.streaming_csv_ingest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < files
+    assert spark.read.parquet(f"{scratch}/out").count() == files
+
+
 def test_hourly_usage_counts_repeated_deliveries_once(spark, scratch):
     src = os.path.join(scratch, "in")
     _deliver(spark, src, 0)
