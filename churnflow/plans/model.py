@@ -79,7 +79,11 @@ def with_binary_label(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> RandomForestClassifier:
-    """The classifier: Gini impurity, defaults otherwise."""
+    """The classifier: Gini impurity, defaults otherwise.
+
+    Each user's node in every tree is kept between levels, which gives the same
+    trees without walking them again from the root for every level.
+    """
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=LABEL,
@@ -87,6 +91,7 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
         maxDepth=max_depth,
         seed=seed,
         impurity="gini",
+        cacheNodeIds=True,
     )
 
 

@@ -38,8 +38,9 @@ def tune_forest(users: DataFrame, model_path: str, trees: tuple[int, ...] = (20,
     users and saved at ``model_path``. ``at_once`` fits share the cluster. A
     part whose training or scoring side lacks a label is left out.
     """
-    vectors = materialize(churn_model.model_vectors(users).withColumn("part", seeded_hash_bucket(KEY, PARTS_SEED, parts)), "tuning")
-    train, test = vectors.where(~in_test_set()), vectors.where(in_test_set())
+    assigned = churn_model.model_vectors(users).withColumns({"part": seeded_hash_bucket(KEY, PARTS_SEED, parts), "in_test": in_test_set()})
+    vectors = materialize(assigned, "tuning")
+    train, test = vectors.where("NOT in_test"), vectors.where("in_test")
     grid = list(product(trees, depths))
 
     def score(job: tuple[tuple[int, int], int]) -> float | None:
@@ -58,7 +59,7 @@ def tune_forest(users: DataFrame, model_path: str, trees: tuple[int, ...] = (20,
     best = min(range(len(grid)), key=lambda i: (means[i] is None, -(means[i] or 0.0), grid[i]))
     test_auc = None
     if not train.isEmpty():
-        winner = churn_model.fit_artifact(features=train.drop("features", "part", *churn_model.MODEL_INPUTS), num_trees=grid[best][0], max_depth=grid[best][1])
+        winner = churn_model.fit_artifact(features=train.drop("features", "part", "in_test", *churn_model.MODEL_INPUTS), num_trees=grid[best][0], max_depth=grid[best][1])
         churn_model.save_artifact(winner, model_path)
         test_auc = _auc(winner.stages[-1], test)
     rows = [(*grid[i], means[i], i == best, test_auc if i == best else None) for i in range(len(grid))]

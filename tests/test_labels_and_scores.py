@@ -5,6 +5,7 @@ import math
 import random
 
 from churnflow.operators.label_audit import checked_labels
+from churnflow.plans import model as churn_model
 from churnflow.plans import outcome_queries as oq
 from churnflow.plans.calibration import apply_calibration, calibrate
 from churnflow.plans.tuning import tune_forest
@@ -65,3 +66,14 @@ def test_tuning_chooses_the_best_mean_once(spark, scratch):
     assert len(chosen) == 1 and chosen[0]["mean_auc"] == max(r["mean_auc"] for r in got) and chosen[0]["test_auc"] > 0.9
     one_label = [(*u, 0) for u in users]
     assert [r["chosen"] for r in tune_forest(spark.createDataFrame(one_label, schema), f"{scratch}/other", trees=(3, 5), depths=(2,)).collect()] == [True, False]
+
+
+def test_keeping_nodes_between_levels_gives_the_same_trees(spark):
+    draw = random.Random(3)
+    users = [(f"u{i}", draw.random() * 100, draw.random(), draw.randrange(3), int(draw.random() < 0.4)) for i in range(500)]
+    schema = "user_id string, total_call_duration double, avg_data_usage double, total_complaints bigint, label int"
+    vectors = churn_model.with_binary_label(churn_model.model_vectors(spark.createDataFrame(users, schema)))
+    forest = churn_model.forest(num_trees=5, max_depth=6)
+    assert forest.getCacheNodeIds()
+    trees = [f.fit(vectors).toDebugString.split("\n", 1)[1] for f in (forest, forest.copy().setCacheNodeIds(False))]
+    assert trees[0] == trees[1]
